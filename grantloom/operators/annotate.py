@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.nulls import is_usable
 from grantloom.functions.text import annotatable, tokens
+from grantloom.operators.partitioning import ensure_parallelism
 
 MENTION_STRUCT = "struct<pos:int,nl:int,term:string>"
 MATCH_TYPE = "array<struct<db:string,id:string,entry_name:string,score:double>>"
@@ -81,7 +82,7 @@ def find_mentions(texts: DataFrame, keys: list[str], text_col: str, entries: Dat
                   lengths: list[int] | None = None) -> DataFrame:
     """Mentions ``(keys..., token_start, token_count, term)`` in ``texts``."""
     lengths = lengths if lengths is not None else entry_lengths(entries)
-    grams = (texts.select(*keys, tokens(text_col).alias("toks"))
+    grams = (ensure_parallelism(texts).select(*keys, tokens(text_col).alias("toks"))
              .select(*keys, F.explode(_ngrams(lengths)).alias("g"))
              .select(*keys, F.col("g.pos").alias("pos"), F.col("g.len").alias("len"),
                      F.col("g.gram").alias("term")))

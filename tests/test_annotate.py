@@ -70,3 +70,20 @@ def test_ground_ranks_and_records(spark):
     assert rec[(1, 2)].abstract_annotations == []
     assert rec[(2, 0)].title_annotations == [] and rec[(2, 0)].abstract_annotations == []
     assert [x.db for x in rec[(1, 0)].title_annotations[1].matches] == ["HGNC", "MESH"]
+
+
+def test_annotate_projects_writes_and_reads_records(spark, sf_small, scratch):
+    from grantloom.plans import annotation as plan
+
+    first = plan.annotate_projects(spark, sf_small, scratch + "/records")
+    n = first.count()
+    again = plan.annotate_projects(spark, sf_small, scratch + "/records")
+    assert again.count() == n  # a rerun replaces the file
+    lines = spark.read.text(scratch + "/records").count()
+    assert lines == n
+    expected = plan.annotation_records(spark, sf_small)
+    assert expected.count() == n
+    exp = {(r.application_id, r.record_ord): ([a.text for a in r.title_annotations],
+                                              [a.text for a in r.abstract_annotations]) for r in expected.collect()}
+    got = {(r.application_id, r.record_ord): (list(r.title_terms), list(r.abstract_terms)) for r in again.collect()}
+    assert got == exp
