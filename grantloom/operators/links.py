@@ -41,14 +41,14 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_epoch") == F.lit(epoch))
 
 
-def patent_links(patents: DataFrame) -> DataFrame:
-    """(core, patent_id) for the rows of the latest patent snapshot."""
-    return latest_snapshot(patents).select(null_if_token("project_id").alias("core"), "patent_id")
+def patent_links(latest_patents: DataFrame) -> DataFrame:
+    """(core, patent_id) for rows of the latest patent snapshot."""
+    return latest_patents.select(null_if_token("project_id").alias("core"), "patent_id")
 
 
-def trial_links(trials: DataFrame) -> DataFrame:
-    """(core, trial_id) for the rows of the latest trial snapshot."""
-    return latest_snapshot(trials).select(null_if_token("core_project_number").alias("core"), "trial_id")
+def trial_links(latest_trials: DataFrame) -> DataFrame:
+    """(core, trial_id) for rows of the latest trial snapshot."""
+    return latest_trials.select(null_if_token("core_project_number").alias("core"), "trial_id")
 
 
 def publication_links(links: DataFrame) -> DataFrame:
@@ -73,30 +73,36 @@ def _edges(joined: DataFrame, kind: str, key: str) -> DataFrame:
 
 
 def patent_edges(patents: DataFrame, projects: DataFrame) -> DataFrame:
-    return _edges(fan_out(patent_links(patents), projects), "patent", "patent_id")
+    return _edges(fan_out(patent_links(latest_snapshot(patents)), projects), "patent", "patent_id")
 
 
 def clinical_trial_edges(trials: DataFrame, projects: DataFrame) -> DataFrame:
-    return _edges(fan_out(trial_links(trials), projects), "trial", "trial_id")
+    return _edges(fan_out(trial_links(latest_snapshot(trials)), projects), "trial", "trial_id")
 
 
 def publication_edges(links: DataFrame, projects: DataFrame) -> DataFrame:
     return _edges(fan_out(publication_links(links), projects), "publication", "pmid")
 
 
-def all_links(patents: DataFrame, trials: DataFrame, links: DataFrame) -> DataFrame:
+def all_links(latest_patents: DataFrame, latest_trials: DataFrame, links: DataFrame) -> DataFrame:
     """Every link row as (kind, core, key string): one narrow table that is
-    joined to the projects once instead of three times."""
-    return (patent_links(patents).select(F.lit("patent").alias("kind"), "core",
+    joined to the projects once instead of three times.  Takes the rows of
+    the latest patent and trial snapshots."""
+    return (patent_links(latest_patents).select(F.lit("patent").alias("kind"), "core",
                                          F.col("patent_id").alias("key"))
-            .unionByName(trial_links(trials).select(F.lit("trial").alias("kind"), "core",
+            .unionByName(trial_links(latest_trials).select(F.lit("trial").alias("kind"), "core",
                                                     F.col("trial_id").alias("key")))
             .unionByName(publication_links(links).select(F.lit("publication").alias("kind"), "core",
                                                          F.col("pmid").cast("string").alias("key"))))
 
 
-def link_edges(patents: DataFrame, trials: DataFrame, links: DataFrame, projects: DataFrame) -> DataFrame:
-    """Patent, trial and publication edges as one dataset, from one join."""
+def link_edges(patents: DataFrame, trials: DataFrame, links: DataFrame, projects: DataFrame,
+               latest: bool = False) -> DataFrame:
+    """Patent, trial and publication edges as one dataset, from one join.
+    ``latest=True`` means the patent and trial frames are already the rows
+    of their latest snapshots."""
+    if not latest:
+        patents, trials = latest_snapshot(patents), latest_snapshot(trials)
     joined = fan_out(all_links(patents, trials, links), projects)
     prefix = (F.when(F.col("kind") == "patent", F.lit("google.patent:US"))
               .when(F.col("kind") == "trial", F.lit("clinicaltrials:"))
@@ -122,7 +128,7 @@ def link_fanout_by_core(patents: DataFrame, trials: DataFrame, links: DataFrame,
     """
     apps = (project_cores(projects).groupBy("core_project_num")
             .agg(F.count(F.lit(1)).alias("n_applications")))
-    n_links = (all_links(patents, trials, links).where(F.col("core").isNotNull())
+    n_links = (all_links(latest_snapshot(patents), latest_snapshot(trials), links).where(F.col("core").isNotNull())
                .groupBy(F.col("core").alias("core_project_num"))
                .agg(F.count(F.lit(1)).alias("n_links")))
     return (apps.join(n_links, "core_project_num", "left")
@@ -135,26 +141,26 @@ def dangling_link_report(patents: DataFrame, trials: DataFrame, links: DataFrame
                          projects: DataFrame) -> DataFrame:
     """Link rows whose usable core number matches no application, counted per
     kind and number.  Links are counted per (kind, core) map-side first."""
-    counts = (all_links(patents, trials, links).where(F.col("core").isNotNull())
+    counts = (all_links(latest_snapshot(patents), latest_snapshot(trials), links).where(F.col("core").isNotNull())
               .groupBy("kind", F.col("core").alias("core_number"))
               .agg(F.count(F.lit(1)).alias("n_rows")))
     known = project_cores(projects).select(F.col("core_project_num").alias("core_number")).distinct()
     return counts.join(known, "core_number", "left_anti").select("kind", "core_number", "n_rows")
 
 
-def patent_nodes(patents: DataFrame) -> DataFrame:
+def patent_nodes(patents: DataFrame, latest: bool = False) -> DataFrame:
     """Export patent nodes: one row per distinct (id, flattened title) of the
     latest snapshot, linked or not."""
-    return (latest_snapshot(patents)
+    return ((patents if latest else latest_snapshot(patents))
             .select(node_id("patent", "patent_id").alias("id"),
                     F.lit(NODE_LABELS["patent"]).alias("label"),
                     flatten_newlines("patent_title").alias("name"))
             .distinct())
 
 
-def clinical_trial_nodes(trials: DataFrame) -> DataFrame:
+def clinical_trial_nodes(trials: DataFrame, latest: bool = False) -> DataFrame:
     """Export trial nodes: one row per distinct (id, study) of the latest snapshot."""
-    return (latest_snapshot(trials)
+    return ((trials if latest else latest_snapshot(trials))
             .select(node_id("trial", "trial_id").alias("id"),
                     F.lit(NODE_LABELS["trial"]).alias("label"), F.col("study"))
             .distinct())
@@ -184,7 +190,7 @@ def org_patent_leaderboard(patents: DataFrame, projects: DataFrame, top: int = 2
                     null_if_token("org_name").alias("org_name"))
             .where(F.col("core").isNotNull() & F.col("org_name").isNotNull())
             .distinct())
-    pairs = (patent_links(patents).where(F.col("core").isNotNull())
+    pairs = (patent_links(latest_snapshot(patents)).where(F.col("core").isNotNull())
              .join(orgs, "core", "inner")
              .select("org_name", "patent_id").distinct())
     counts = pairs.groupBy("org_name").agg(F.count(F.lit(1)).alias("n_patents"))

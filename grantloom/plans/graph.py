@@ -55,37 +55,35 @@ def project_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- export
 
-def _latest_patent_rows(patents: DataFrame) -> DataFrame:
-    return L.latest_snapshot(patents).select(node_id("patent", "patent_id").alias("id"),
-                                             flatten_newlines("patent_title").alias("name"), "line_no")
-
-
-def _latest_trial_rows(trials: DataFrame) -> DataFrame:
-    return L.latest_snapshot(trials).select(node_id("trial", "trial_id").alias("id"), "study", "line_no")
-
-
 def export_tables(t: Tables, records: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven bulk-import datasets from annotation records (external
-    shape) and the staged exports, duplicates and dangling edges included."""
+    shape) and the staged exports, duplicates and dangling edges included.
+
+    Two extra entries, ``_patent_rows`` and ``_trial_rows``, carry the latest
+    snapshot rows with their line numbers (the source order of those nodes).
+    """
     records = records if records is not None else t.annotator_records
     prefixes = t.curie_prefixes
+    patents, trials = L.latest_snapshot(t.patent_snapshots), L.latest_snapshot(t.trial_snapshots)
     return {
         "research_project_nodes": G.project_nodes(records, t.grant_projects),
         "bio_entity_nodes": E.bio_entity_nodes(records, prefixes),
-        "patent_nodes": L.patent_nodes(t.patent_snapshots),
-        "clinical_trial_nodes": L.clinical_trial_nodes(t.trial_snapshots),
+        "patent_nodes": L.patent_nodes(patents, latest=True),
+        "clinical_trial_nodes": L.clinical_trial_nodes(trials, latest=True),
         "publication_nodes": L.publication_nodes(t.publication_links),
         "project_entity_edges": E.entity_edges(E.project_terms(records), prefixes),
-        "patent_trial_publink_project_edges": L.link_edges(t.patent_snapshots, t.trial_snapshots,
-                                                           t.publication_links, t.grant_projects),
+        "patent_trial_publink_project_edges": L.link_edges(patents, trials, t.publication_links,
+                                                           t.grant_projects, latest=True),
+        "_patent_rows": patents.select(node_id("patent", "patent_id").alias("id"),
+                                       flatten_newlines("patent_title").alias("name"), "line_no"),
+        "_trial_rows": trials.select(node_id("trial", "trial_id").alias("id"), "study", "line_no"),
     }
 
 
 def _ordered_nodes(t: Tables, exports: dict[str, DataFrame]) -> DataFrame:
     """Export nodes with their import order, as ``(id, label, properties, ord)``."""
     return G.node_table(project=exports["research_project_nodes"], entity=exports["bio_entity_nodes"],
-                        patent=_latest_patent_rows(t.patent_snapshots),
-                        trial=_latest_trial_rows(t.trial_snapshots),
+                        patent=exports["_patent_rows"], trial=exports["_trial_rows"],
                         publication=exports["publication_nodes"])
 
 

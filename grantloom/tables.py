@@ -24,13 +24,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, folder).grant_projects``."""
+    """Lazy accessor: ``Tables(spark, folder).grant_projects``.
+
+    Each table's DataFrame is created once per accessor, so its footer and
+    schema are read once however many steps of a job use it.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base_dir, name)
+        return self._frames[name]
