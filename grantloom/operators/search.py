@@ -7,6 +7,8 @@ numbers only the rows it keeps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,3 +33,199 @@ def paged_extract(df: DataFrame, order: list[str | Column], page_size: int = 500
     numbered = sorted_page(df, order, 0, page_size * pages)
     return (numbered.withColumn("page", (F.floor(F.col("position") / page_size) + 1).cast("int"))
             .withColumn("row_in_page", (F.col("position") % page_size).cast("int")))
+
+
+# Nested schema of one project-search record (snake-case API fields).
+PROJECT_RECORD_SCHEMA = (
+    "struct<appl_id:bigint,fiscal_year:int,project_num:string,core_project_num:string,"
+    "project_serial_num:string,project_num_split:struct<appl_type_code:string,activity_code:string,"
+    "ic_code:string,serial_num:string,support_year:string,suffix_code:string>,activity_code:string,"
+    "award_type:string,agency_ic_admin:struct<code:string,abbreviation:string,name:string>,"
+    "agency_ic_fundings:array<struct<code:string,abbreviation:string,name:string,total_cost:double>>,"
+    "organization:struct<org_name:string,org_city:string,org_state:string,org_country:string,"
+    "org_zipcode:string,dept_type:string,org_ipf_code:string>,organization_type:struct<name:string,"
+    "code:string,is_other:boolean>,cong_dist:string,principal_investigators:array<struct<"
+    "profile_id:bigint,first_name:string,middle_name:string,last_name:string,full_name:string,"
+    "is_contact_pi:boolean,title:string>>,program_officers:array<struct<first_name:string,"
+    "last_name:string,full_name:string>>,spending_categories:array<int>,spending_categories_desc:string,"
+    "covid_response:array<string>,award_amount:bigint,direct_cost_amt:bigint,indirect_cost_amt:bigint,"
+    "award_notice_date:timestamp,project_start_date:timestamp,project_end_date:timestamp,"
+    "budget_start:timestamp,budget_end:timestamp,date_added:timestamp,is_active:boolean,is_new:boolean,"
+    "subproject_id:string,opportunity_number:string,funding_mechanism:string,cfda_code:string,"
+    "project_title:string,phr_text:string,pref_terms:string,agency_code:string,"
+    "full_study_section:struct<srg_code:string,srg_flex:string,sra_designator_code:string,"
+    "sra_flex_code:string,group_code:string,name:string>>"
+)
+
+# The 35 fields the bulk project extract asks for, as snake-case record fields.
+EXTRACT_FIELDS = (
+    "appl_id", "activity_code", "agency_ic_admin", "award_type", "award_notice_date", "budget_start",
+    "budget_end", "cfda_code", "core_project_num", "organization_type", "opportunity_number",
+    "project_num", "agency_ic_fundings", "funding_mechanism", "fiscal_year", "spending_categories_desc",
+    "organization", "phr_text", "project_start_date", "project_end_date", "pref_terms", "project_title",
+    "project_serial_num", "full_study_section", "subproject_id", "project_num_split", "direct_cost_amt",
+    "indirect_cost_amt", "award_amount", "is_active", "is_new", "abstract_text", "agency_code",
+    "project_detail_url", "date_added",
+)
+
+# List criteria tested by exact membership: criterion -> record field.
+LIST_CRITERIA = {
+    "fiscal_years": "fiscal_year", "org_cities": "organization.org_city",
+    "org_states": "organization.org_state", "project_nums": "project_num",
+    "funding_mechanism": "funding_mechanism", "org_countries": "organization.org_country",
+    "appl_ids": "appl_id", "activity_codes": "activity_code", "award_types": "award_type",
+    "dept_types": "organization.dept_type", "cong_dists": "cong_dist",
+    "opportunity_numbers": "opportunity_number", "organization_type": "organization_type.name",
+}
+# Range criteria (inclusive, either end may be None): criterion -> record field.
+DATE_RANGES = {"project_start_date": "project_start_date", "project_end_date": "project_end_date",
+               "award_notice_date": "award_notice_date", "date_added": "date_added"}
+FLAG_CRITERIA = ("include_active_projects", "exclude_subprojects", "sub_project_only", "multi_pi_only",
+                 "newly_added_projects_only")
+KNOWN_CRITERIA = (set(LIST_CRITERIA) | set(DATE_RANGES) | set(FLAG_CRITERIA) | {
+    "pi_names", "po_names", "org_names", "org_names_exact_match", "pi_profile_ids",
+    "spending_categories", "covid_response", "project_num_split", "award_amount_range", "agencies",
+    "is_agency_admin", "is_agency_funding", "use_relevance"})
+
+
+def _contains_any(value: Column, fragments: list[str]) -> Column:
+    low = F.lower(value)
+    return reduce(lambda a, b: a | b, [low.contains(f.lower()) for f in fragments])
+
+
+def _person_matches(people: str, fragments: list[str]) -> Column:
+    return F.exists(F.col(people), lambda p: _contains_any(p["full_name"], fragments))
+
+
+def _between(col: Column, low, high) -> Column:
+    cond = col.isNotNull()
+    if low is not None:
+        cond = cond & (col >= F.lit(low))
+    if high is not None:
+        cond = cond & (col <= F.lit(high))
+    return cond
+
+
+def agency_condition(agencies: list[str], is_admin: bool = False, is_funding: bool = False) -> Column:
+    """Agencies as administering IC (default), funding IC, or either."""
+    admin = F.col("agency_ic_admin.code").isin(*agencies)
+    funding = F.exists(F.col("agency_ic_fundings"), lambda f: f["code"].isin(*agencies))
+    if is_funding and not is_admin:
+        return funding
+    if is_funding and is_admin:
+        return admin | funding
+    return admin
+
+
+def criterion_conditions(criteria: dict) -> dict[str, Column]:
+    """One boolean column per given criterion.
+
+    Rules: values within a list are alternatives, an empty list is no
+    constraint, ranges are inclusive with open ends allowed, a NULL field
+    never matches, and an unknown criterion is an error.
+    """
+    unknown = set(criteria) - KNOWN_CRITERIA
+    if unknown:
+        raise ValueError(f"unknown search criteria: {sorted(unknown)}")
+    out: dict[str, Column] = {}
+    for name, field in LIST_CRITERIA.items():
+        if criteria.get(name):
+            out[name] = F.col(field).isin(*criteria[name])
+    if criteria.get("pi_names"):
+        out["pi_names"] = _person_matches("principal_investigators", criteria["pi_names"])
+    if criteria.get("po_names"):
+        out["po_names"] = _person_matches("program_officers", criteria["po_names"])
+    if criteria.get("org_names"):
+        out["org_names"] = _contains_any(F.col("organization.org_name"), criteria["org_names"])
+    if criteria.get("org_names_exact_match"):
+        wanted = [v.lower() for v in criteria["org_names_exact_match"]]
+        out["org_names_exact_match"] = F.lower(F.col("organization.org_name")).isin(*wanted)
+    if criteria.get("pi_profile_ids"):
+        ids = F.array(*[F.lit(int(v)) for v in criteria["pi_profile_ids"]])
+        out["pi_profile_ids"] = F.arrays_overlap(
+            F.transform("principal_investigators", lambda p: p["profile_id"]), ids)
+    if criteria.get("spending_categories"):
+        cats = F.array(*[F.lit(int(v)) for v in criteria["spending_categories"]])
+        out["spending_categories"] = F.arrays_overlap(F.col("spending_categories"), cats)
+    if criteria.get("covid_response"):
+        vals = F.array(*[F.lit(str(v)) for v in criteria["covid_response"]])
+        out["covid_response"] = F.arrays_overlap(F.col("covid_response"), vals)
+    if criteria.get("project_num_split"):
+        parts = [F.col(f"project_num_split.{k}") == F.lit(v)
+                 for k, v in criteria["project_num_split"].items() if v is not None]
+        if parts:
+            out["project_num_split"] = reduce(lambda a, b: a & b, parts)
+    for name, field in DATE_RANGES.items():
+        if criteria.get(name):
+            low, high = criteria[name]
+            out[name] = _between(F.to_date(F.col(field)), low, high)
+    if criteria.get("award_amount_range"):
+        low, high = criteria["award_amount_range"]
+        out["award_amount_range"] = _between(F.col("award_amount"), low, high)
+    if criteria.get("agencies"):
+        out["agencies"] = agency_condition(criteria["agencies"], criteria.get("is_agency_admin", False),
+                                           criteria.get("is_agency_funding", False))
+    if criteria.get("include_active_projects") is False:
+        out["include_active_projects"] = F.col("is_active") == F.lit(False)
+    if criteria.get("exclude_subprojects"):
+        out["exclude_subprojects"] = F.col("subproject_id").isNull()
+    if criteria.get("sub_project_only"):
+        out["sub_project_only"] = F.col("subproject_id").isNotNull()
+    if criteria.get("multi_pi_only"):
+        out["multi_pi_only"] = F.size(F.col("principal_investigators")) > 1
+    if criteria.get("newly_added_projects_only"):
+        out["newly_added_projects_only"] = F.col("is_new") == F.lit(True)
+    return out
+
+
+def search_condition(criteria: dict) -> Column:
+    conds = list(criterion_conditions(criteria).values())
+    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
+
+
+def distinct_records(records: DataFrame, columns: list[str | Column]) -> DataFrame:
+    """Project records to ``columns`` and collapse served-twice copies.  The
+    columns include ``appl_id``, and copies of one appl_id are identical, so
+    whole-row distinct of the projection is one row per record."""
+    return records.select(*columns).distinct()
+
+
+def search_projects(records: DataFrame, columns: list[str | Column], **criteria) -> DataFrame:
+    """Records matching every criterion, projected to ``columns``.  The filter
+    runs before the copies are collapsed, so only matches are shuffled."""
+    return distinct_records(records.where(search_condition(criteria)), columns)
+
+
+def relevance_search(records: DataFrame, columns: list[str | Column], limit: int = 500,
+                     **criteria) -> DataFrame:
+    """Records matching at least one criterion, closest first: ``relevance``
+    is the number of criteria matched; ties by appl_id.  The first ``limit``
+    rows, numbered by ``rank``."""
+    conds = list(criterion_conditions(criteria).values())
+    if not conds:
+        raise ValueError("relevance search needs at least one criterion")
+    score = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(False)).cast("int") for c in conds])
+    scored = distinct_records(records.select("*", score.alias("relevance")).where(F.col("relevance") > 0),
+                              [*columns, "relevance"])
+    order = [F.col("relevance").desc(), F.col("appl_id").asc()]
+    top = scored.orderBy(*order).limit(limit)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def select_fields(records: DataFrame, include: list[str] | None = None,
+                  exclude: list[str] | None = None, fill_missing: bool = False) -> DataFrame:
+    """Included fields (all when empty) minus excluded ones, in include order.
+    With ``fill_missing`` a requested field the records lack is NULL."""
+    names = list(include) if include else list(records.columns)
+    drop = set(exclude or [])
+    cols = []
+    for n in names:
+        if n in drop:
+            continue
+        if n in records.columns:
+            cols.append(F.col(n))
+        elif fill_missing:
+            cols.append(F.lit(None).cast("string").alias(n))
+        else:
+            raise ValueError(f"unknown field: {n}")
+    return records.select(cols)

@@ -29,13 +29,16 @@ def _norm(v):
         return (1, round(v, 6))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return (2, tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return (3, tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return (2, tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            import datetime
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return (4, v.isoformat())
     return (5, v)
 
