@@ -10,3 +10,17 @@ The package is a set of DataFrame-in, DataFrame-out functions:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so that executors run the
+    Python parts of a job (file decoding, stand-in writers) without having
+    the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
