@@ -55,7 +55,7 @@ def project_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- export
 
-def export_tables(t: Tables, records: DataFrame | None = None) -> dict[str, DataFrame]:
+def export_tables(t, records: DataFrame | None = None, link_edges: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven bulk-import datasets from annotation records (external
     shape) and the staged exports, duplicates and dangling edges included.
 
@@ -72,8 +72,8 @@ def export_tables(t: Tables, records: DataFrame | None = None) -> dict[str, Data
         "clinical_trial_nodes": L.clinical_trial_nodes(trials, latest=True),
         "publication_nodes": L.publication_nodes(t.publication_links),
         "project_entity_edges": E.entity_edges(E.project_terms(records), prefixes),
-        "patent_trial_publink_project_edges": L.link_edges(patents, trials, t.publication_links,
-                                                           t.grant_projects, latest=True),
+        "patent_trial_publink_project_edges": link_edges if link_edges is not None else L.link_edges(
+            patents, trials, t.publication_links, t.grant_projects, latest=True),
         "_patent_rows": patents.select(node_id("patent", "patent_id").alias("id"),
                                        flatten_newlines("patent_title").alias("name"), "line_no"),
         "_trial_rows": trials.select(node_id("trial", "trial_id").alias("id"), "study", "line_no"),
@@ -186,27 +186,26 @@ def check_unique_applications(projects: DataFrame, show: int = 20) -> None:
         raise DuplicateApplicationIds(f"repeated application ids in the project table: {named}")
 
 
-def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
-    """Annotate, link and assemble the graph from the raw tables; write it.
+def assemble_graph(spark: SparkSession, t, mentions: DataFrame, out: str,
+                   link_edges: DataFrame | None = None, report_null_ids: bool = True) -> str:
+    """Nest ``mentions`` into records, build export nodes and edges, keep one
+    node per id and flag edges, writing ``records``, ``nodes``,
+    ``null_id_nodes`` and ``edges`` (partitioned by ``kept``) under ``out``.
 
-    Written under ``out_dir``: ``records`` (annotation records), ``nodes``
-    (one per id), ``edges`` partitioned by ``kept``, and ``null_id_nodes``.
-    Each stage reads the previous stage's written table, which cuts lineage
-    and means a lost executor recomputes at most one stage.
+    ``t`` provides the project, abstract, link, snapshot, vocabulary and
+    prefix tables; ``link_edges`` may be given when already computed.  Each
+    stage reads the previous stage's written table, which cuts lineage and
+    means a lost executor recomputes at most one stage.
     """
-    out = (out_dir or work_dir(spark, "graph")).rstrip("/")
-    t = Tables(spark, base_dir)
-    check_unique_applications(t.grant_projects)
-
-    mentions = A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words)
     A.annotation_records(t.grant_projects, t.grant_abstracts, mentions, t.vocab_terms) \
         .write.mode("overwrite").parquet(f"{out}/records")
     records = external_shape(spark.read.parquet(f"{out}/records"))
 
-    exports = export_tables(t, records)
+    exports = export_tables(t, records, link_edges)
     all_nodes = _ordered_nodes(t, exports)
     G.dedupe_node_ids(all_nodes).write.mode("overwrite").parquet(f"{out}/nodes")
-    all_nodes.where(F.col("id").isNull()).drop("ord").write.mode("overwrite").parquet(f"{out}/null_id_nodes")
+    if report_null_ids:
+        all_nodes.where(F.col("id").isNull()).drop("ord").write.mode("overwrite").parquet(f"{out}/null_id_nodes")
 
     nodes = spark.read.parquet(f"{out}/nodes")
     edges = L.union_edges(exports["project_entity_edges"], exports["patent_trial_publink_project_edges"])
@@ -214,6 +213,17 @@ def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     return out
 
 
+def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Annotate, link and assemble the graph from the raw tables; write it
+    under ``out_dir`` (see ``assemble_graph``).  Fails first, naming them, if
+    application ids repeat."""
+    out = (out_dir or work_dir(spark, "graph")).rstrip("/")
+    t = Tables(spark, base_dir)
+    check_unique_applications(t.grant_projects)
+    mentions = A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words)
+    return assemble_graph(spark, t, mentions, out)
+
+
 EDGE_FILE_SCHEMA = "src string, dst string, type string, kept boolean"
 
 
