@@ -54,12 +54,21 @@ def entry_lengths(entries: DataFrame) -> list[int]:
 
 
 def _ngrams(lengths: list[int]) -> F.Column:
-    lens = ", ".join(str(n) for n in lengths) or "1"
-    return F.expr(
-        "CASE WHEN size(toks) = 0 THEN array() ELSE "
-        f"filter(flatten(transform(sequence(0, size(toks) - 1), i -> transform(array({lens}), n -> "
-        "named_struct('pos', i, 'len', n, 'gram', array_join(slice(toks, i + 1, n), ' '))))), "
-        "g -> g.pos + g.len <= size(toks)) END")
+    """``array<struct<pos, len, gram>>`` of every n-gram of the wanted lengths
+    in ``toks``.  Each length is built from the previous one with one
+    ``zip_with`` (a concatenation per gram, no sub-array per position)."""
+    wanted = set(lengths) or {1}
+    toks = F.col("toks")
+    parts, prev = [], toks
+    for n in range(1, max(wanted) + 1):
+        if n > 1:
+            tail = F.expr(f"slice(toks, {n}, greatest(size(toks) - {n} + 1, 1))")
+            prev = F.zip_with(prev, tail, lambda a, b: F.concat(a, F.lit(" "), b))
+        if n in wanted:
+            parts.append(F.transform(prev, lambda g, i: F.struct(i.alias("pos"), F.lit(n).alias("len"),
+                                                                g.alias("gram"))))
+    grams = F.concat(*parts) if len(parts) > 1 else parts[0]
+    return F.filter(grams, lambda g: g["gram"].isNotNull())
 
 
 def resolve_overlaps(candidates: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ def _job(name):
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         module = importlib.import_module(f"grantloom.plans.{info.name}")
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
             return fn
     raise LookupError(name)
 
