@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, node_id
 from grantloom.functions.nulls import null_if_token
 from grantloom.functions.text import flatten_newlines
+from grantloom.operators.partitioning import ensure_parallelism
 from grantloom.operators.projects import project_cores
 
 EDGE_COLUMNS = ("src", "dst", "type")
@@ -63,7 +64,7 @@ def fan_out(links: DataFrame, projects: DataFrame) -> DataFrame:
     NULL and unknown cores give no row; repeated link rows repeat.
     """
     lookup = project_cores(projects).withColumnRenamed("core_project_num", "core")
-    return links.where(F.col("core").isNotNull()).join(lookup, "core", "inner")
+    return ensure_parallelism(links.where(F.col("core").isNotNull())).join(lookup, "core", "inner")
 
 
 def _edges(joined: DataFrame, kind: str, key: str) -> DataFrame:

@@ -12,6 +12,8 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     Large inputs already arrive in many partitions and are returned as they
     are, so this adds a shuffle only where the input is small.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -190,7 +190,7 @@ def assemble_graph(spark: SparkSession, t, mentions: DataFrame, out: str,
                    link_edges: DataFrame | None = None, report_null_ids: bool = True) -> str:
     """Nest ``mentions`` into records, build export nodes and edges, keep one
     node per id and flag edges, writing ``records``, ``nodes``,
-    ``null_id_nodes`` and ``edges`` (partitioned by ``kept``) under ``out``.
+    ``null_id_nodes`` and ``edges`` (with a ``kept`` flag) under ``out``.
 
     ``t`` provides the project, abstract, link, snapshot, vocabulary and
     prefix tables; ``link_edges`` may be given when already computed.  Each
@@ -209,7 +209,7 @@ def assemble_graph(spark: SparkSession, t, mentions: DataFrame, out: str,
 
     nodes = spark.read.parquet(f"{out}/nodes")
     edges = L.union_edges(exports["project_entity_edges"], exports["patent_trial_publink_project_edges"])
-    G.flag_edges(edges, nodes).write.mode("overwrite").partitionBy("kept").parquet(f"{out}/edges")
+    G.flag_edges(edges, nodes).write.mode("overwrite").parquet(f"{out}/edges")
     return out
 
 
