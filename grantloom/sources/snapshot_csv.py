@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
@@ -28,7 +29,7 @@ def read_snapshot_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     ``schema`` names the header columns (bound by name).  Fields missing from
     a line, extra fields and unterminated quotes fail the read.
     """
-    fields = [c.strip().split()[0].strip("`") for c in schema.split(",") if c.strip()]
+    fields = _parse_datatype_string(schema).fieldNames()
     field_count = len(fields)
     raw = (spark.read.options(**READ_OPTIONS).schema(schema + ", _corrupt string")
            .option("columnNameOfCorruptRecord", "_corrupt").option("mode", "PERMISSIVE").csv(path))

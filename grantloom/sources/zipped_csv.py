@@ -53,19 +53,27 @@ def _decode_zip(path: str, content: bytes, columns: list[str]) -> Iterator[dict]
                 yield row
 
 
+def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    data = {"_path": pd.Series([r["_path"] for r in rows], dtype=object),
+            "_row": pd.Series([r["_row"] for r in rows], dtype="int64"),
+            "_skipped": pd.Series([r["_skipped"] for r in rows], dtype=bool)}
+    for c in columns:
+        data[c] = pd.Series([r.get(c) for r in rows], dtype=object)
+    return pd.DataFrame(data)
+
+
 def _decoder(columns: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_cols = ["_path", "_row", "_skipped", *columns]
         for files in batches:
             for path, content in zip(files["path"], files["content"]):
                 buffer = []
                 for row in _decode_zip(path, content, columns):
                     buffer.append(row)
                     if len(buffer) >= BATCH_ROWS:
-                        yield pd.DataFrame(buffer, columns=out_cols)
+                        yield _frame(buffer, columns)
                         buffer = []
                 if buffer:
-                    yield pd.DataFrame(buffer, columns=out_cols)
+                    yield _frame(buffer, columns)
     return run
 
 
