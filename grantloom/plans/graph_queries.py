@@ -48,3 +48,22 @@ def linked_project_components(spark: SparkSession, base_dir: str) -> DataFrame:
              .select(F.expr(f"CAST(substr(src, {start}) AS BIGINT)").alias("v"), F.col("dst").alias("target")))
     comps = connected_components(spark, vertices, links)
     return comps.select(F.col("v").alias("application_id"), "component", "size")
+
+
+def rejected_edges_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edges left out of the graph, counted per edge type and reason: a NULL
+    target (an entity whose prefix is unknown), a source project that is not
+    a node (untitled or unannotated), or a target that is not a node."""
+    from grantloom.plans.graph import build_graph_tables, read_built_graph, rejected_edges
+
+    out = build_graph_tables(spark, base_dir)
+    ids = read_built_graph(spark, out).nodes.select("id")
+    rejected = rejected_edges(spark, out)
+    src_ok = ids.select(F.col("id").alias("src"), F.lit(True).alias("src_ok"))
+    dst_ok = ids.select(F.col("id").alias("dst"), F.lit(True).alias("dst_ok"))
+    flagged = rejected.join(src_ok, "src", "left").join(dst_ok, "dst", "left")
+    reason = (F.when(F.col("dst").isNull(), "null_target")
+              .when(F.col("src_ok").isNull(), "unknown_source")
+              .otherwise("unknown_target"))
+    return (flagged.groupBy("type", reason.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("n_edges"), F.countDistinct("src").alias("n_sources")))

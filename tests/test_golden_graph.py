@@ -101,3 +101,13 @@ def test_components(spark, golden):
         F.expr(f"CAST(substr(src, {start}) AS BIGINT)").alias("v"), F.col("dst").alias("target"))
     comps = {r.v: (r.component, r.size) for r in connected_components(spark, vertices, links).collect()}
     assert comps == {1: (1, 3), 2: (1, 3), 5: (1, 3), 4: (4, 1)}
+
+
+def test_rejected_edges_report(spark, golden):
+    from grantloom.plans.graph_queries import rejected_edges_report
+
+    _, out = golden
+    base = out.rsplit("/", 1)[0]
+    got = {(r.type, r.reason): (r.n_edges, r.n_sources) for r in rejected_edges_report(spark, base).collect()}
+    assert got == {("has_patent", "unknown_source"): (1, 1), ("has_publication", "unknown_source"): (1, 1),
+                   ("has_grounded_term", "null_target"): (1, 1)}
