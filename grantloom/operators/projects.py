@@ -34,10 +34,11 @@ def annotatable_abstracts(abstracts: DataFrame) -> DataFrame:
     return abstracts.select("line_no", "application_id", annotatable("abstract_text").alias("ok"))
 
 
-def abstract_gate_report(abstracts: DataFrame, projects: DataFrame) -> DataFrame:
+def abstract_gate_report(abstracts: DataFrame, projects: DataFrame, keep_columns: bool = False) -> DataFrame:
     """Why each abstract row will or will not be annotated.
 
     ``reason`` is the first of orphan, untitled, null, blank, short, else ok.
+    With ``keep_columns`` every abstract column is kept beside the reason.
     The project side is reduced to one flag per application before the join,
     so only two narrow columns are shuffled from it.
     """
@@ -50,9 +51,9 @@ def abstract_gate_report(abstracts: DataFrame, projects: DataFrame) -> DataFrame
               .when(is_blank(text), "blank")
               .when(F.length(text) < MIN_ANNOTATABLE_CHARS, "short")
               .otherwise("ok"))
-    return (abstracts.select("line_no", "application_id", "abstract_text")
-            .join(titled, "application_id", "left")
-            .select("line_no", "application_id", reason.alias("reason")))
+    cols = abstracts.columns if keep_columns else ["line_no", "application_id"]
+    return (abstracts.join(titled, "application_id", "left")
+            .select(*cols, reason.alias("reason")))
 
 
 def projects_with_abstracts(projects: DataFrame, abstracts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from grantloom.functions.ids import term_curie
 from grantloom.functions.nulls import null_if_token
 from grantloom.operators import projects as P
 from grantloom.operators.search import paged_extract as paged
+from grantloom.session import work_dir
 from grantloom.tables import Tables
 
 
@@ -35,9 +36,15 @@ def annotatable_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.annotatable_abstracts(Tables(spark, base_dir).grant_abstracts)
 
 
-def abstract_gate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def abstract_gate_report(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Why each abstract row will or will not be annotated.  Rows that will
+    not be (any reason but ok) are written whole, with their reason, to a
+    quarantine table for review."""
     t = Tables(spark, base_dir)
-    return P.abstract_gate_report(t.grant_abstracts, t.grant_projects)
+    flagged = P.abstract_gate_report(t.grant_abstracts, t.grant_projects, keep_columns=True)
+    quarantine = (quarantine_dir or work_dir(spark, "abstract-quarantine")).rstrip("/")
+    flagged.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine)
+    return flagged.select("line_no", "application_id", "reason")
 
 
 def projects_with_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
