@@ -220,8 +220,9 @@ def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = (out_dir or work_dir(spark, "graph")).rstrip("/")
     t = Tables(spark, base_dir)
     check_unique_applications(t.grant_projects)
-    mentions = A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words)
-    return assemble_graph(spark, t, mentions, out)
+    A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words) \
+        .write.mode("overwrite").parquet(f"{out}/mentions")
+    return assemble_graph(spark, t, spark.read.parquet(f"{out}/mentions"), out)
 
 
 EDGE_FILE_SCHEMA = "src string, dst string, type string, kept boolean"

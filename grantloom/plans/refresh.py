@@ -83,7 +83,9 @@ def apply_year(spark: SparkSession, t: Tables, state: str, year: int, entries: D
 
     mentions = spark.read.schema(MENTION_SCHEMA).parquet(f"{state}/mentions")
     titled = projects.where(is_usable("project_title")).select("application_id").distinct()
-    mentions = mentions.join(titled, "application_id", "left_semi").drop("export_year").distinct()
+    mentions.join(titled, "application_id", "left_semi").drop("export_year").distinct() \
+        .write.mode("overwrite").parquet(f"{state}/build-{year}-mentions")
+    mentions = spark.read.parquet(f"{state}/build-{year}-mentions")
     link_edges = spark.read.schema("src string, dst string, type string, export_year int").parquet(
         f"{state}/link_edges").select("src", "dst", "type")
     view = SimpleNamespace(grant_projects=projects, grant_abstracts=abstracts, publication_links=links,
