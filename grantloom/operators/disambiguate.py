@@ -10,7 +10,8 @@ with a model learned from the corpus itself:
    mentions, i.e. mentions of synonyms that name only that entity.
 3. A candidate's score for an ambiguous mention is the sum, over the
    mention's context words, of the pointwise mutual information between the
-   word and the entity (positive part), from the profile counts.
+   word and the entity (positive part), from the profile counts.  The one
+   corpus-wide total in that formula is brought to the driver as a number.
 4. The best-scoring candidate wins; without evidence (all scores zero) the
    ranked prior (vocabulary score, then db, id) decides.
 
@@ -74,11 +75,10 @@ def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: Dat
                .groupBy("db", "id", "word").agg(F.count(F.lit(1)).alias("n_ew")))
     entity_total = profile.groupBy("db", "id").agg(F.sum("n_ew").alias("n_e"))
     word_total = profile.groupBy("word").agg(F.sum("n_ew").alias("n_w"))
-    grand = profile.agg(F.sum("n_ew").alias("n")).withColumn("_k", F.lit(1))
+    grand = profile.agg(F.sum("n_ew")).first()[0] or 0
     pmi = (profile.join(entity_total, ["db", "id"]).join(word_total, "word")
-           .withColumn("_k", F.lit(1)).join(F.broadcast(grand), "_k")
            .select("db", "id", "word",
-                   F.greatest(F.lit(0.0), F.log((F.col("n_ew") * F.col("n")) / (F.col("n_e") * F.col("n_w"))))
+                   F.greatest(F.lit(0.0), F.log((F.col("n_ew") * F.lit(grand)) / (F.col("n_e") * F.col("n_w"))))
                    .alias("pmi")))
 
     unsure = mentions.where(F.col("n_candidates") > 1)
