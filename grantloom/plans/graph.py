@@ -14,7 +14,7 @@ from grantloom.operators import graph as G
 from grantloom.operators import links as L
 from grantloom.operators import projects as P
 from grantloom.session import work_dir
-from grantloom.sources.graph_files import DATASETS, FILE_COLUMNS, read_graph_files, write_graph_files
+from grantloom.sources.graph_files import DATASETS, read_graph_files, write_graph_files
 from grantloom.tables import Tables
 
 

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from grantloom.functions import annotatable, clean_text, flatten_newlines, newline_escape, node_id, null_if_token
 from grantloom.operators import search as S

@@ -1,6 +1,5 @@
 """Ingest from a landing folder of made-up delivered files, traps included."""
 
-import io
 import zipfile
 
 import pytest
