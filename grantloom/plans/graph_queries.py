@@ -67,3 +67,8 @@ def rejected_edges_report(spark: SparkSession, base_dir: str) -> DataFrame:
               .otherwise("unknown_target"))
     return (flagged.groupBy("type", reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("n_edges"), F.countDistinct("src").alias("n_sources")))
+
+
+def entity_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity pairs mentioned together in at least two projects, with lift."""
+    return Q.entity_pair_lift(built_graph(spark, base_dir), min_projects=2)

@@ -111,3 +111,10 @@ def test_rejected_edges_report(spark, golden):
     got = {(r.type, r.reason): (r.n_edges, r.n_sources) for r in rejected_edges_report(spark, base).collect()}
     assert got == {("has_patent", "unknown_source"): (1, 1), ("has_publication", "unknown_source"): (1, 1),
                    ("has_grounded_term", "null_target"): (1, 1)}
+
+
+def test_entity_pair_lift(golden):
+    graph, _ = golden
+    got = {(r.entity_a, r.entity_b): r.lift for r in Q.entity_pair_lift(graph, min_projects=1).collect()}
+    assert got == {("chebi:15", "mesh:D001"): 3.0, ("chebi:15", "mesh:D002"): 3.0, ("mesh:D001", "mesh:D002"): 3.0}
+    assert Q.entity_pair_lift(graph, min_projects=2).count() == 0
