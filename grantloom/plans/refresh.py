@@ -2,19 +2,18 @@
 
 State kept under one folder:
 
-* ``inputs/{projects,abstracts,links}``: landed rows partitioned by
-  export_year, written with dynamic partition overwrite, so reapplying a
-  year replaces that year only;
-* ``mentions``: vocabulary mentions of the texts each year brought, by year
-  (only a year's new titles and abstracts are annotated);
+* ``mentions``: vocabulary mentions of the texts each year brought, by year,
+  written with dynamic partition overwrite so that reapplying a year replaces
+  that year only (only a year's new titles and abstracts are annotated);
 * ``link_edges``: the edges each year created: its new links fanned out to
   every application landed so far, plus earlier links fanned out to the
   year's new applications (and snapshot patents and trials to them);
 * ``graph``: nodes (upserted by id) and flagged edges;
 * ``applied``: the years applied, so a stopped run resumes after the last one.
 
-After every year is applied the nodes and kept edges equal a full build over
-all the data; applying a year again changes nothing.
+The rows landed by year Y are the export tables' rows with export_year up to
+Y.  After every year is applied the nodes and kept edges equal a full build
+over all the data; applying a year again changes nothing.
 """
 
 from __future__ import annotations
@@ -59,15 +58,12 @@ def _write_year(df: DataFrame, path: str) -> None:
 
 def apply_year(spark: SparkSession, t: Tables, state: str, year: int, entries: DataFrame, lengths: list[int],
                patents: DataFrame, trials: DataFrame, current_nodes: str | None) -> tuple[str, str]:
-    """Land one export year and merge it into the graph; returns the new
-    node and edge folders."""
-    _write_year(t.grant_projects.where(F.col("export_year") == year), f"{state}/inputs/projects")
-    _write_year(t.grant_abstracts.where(F.col("export_year") == year), f"{state}/inputs/abstracts")
-    _write_year(t.publication_links.where(F.col("export_year") == year), f"{state}/inputs/links")
-    projects = spark.read.schema(t.grant_projects.schema).parquet(f"{state}/inputs/projects")
-    abstracts = spark.read.schema(t.grant_abstracts.schema).parquet(f"{state}/inputs/abstracts")
-    links = spark.read.schema(t.publication_links.schema).parquet(f"{state}/inputs/links")
-    check_unique_applications(projects)
+    """Merge one export year into the graph; returns the new node and edge
+    folders.  The rows landed so far are the exports of this and earlier
+    years."""
+    projects = t.grant_projects.where(F.col("export_year") <= year)
+    abstracts = t.grant_abstracts.where(F.col("export_year") <= year)
+    links = t.publication_links.where(F.col("export_year") <= year)
 
     new_projects = projects.where(F.col("export_year") == year)
     new_texts = A.annotation_texts(new_projects, abstracts.where(F.col("export_year") == year))
@@ -81,13 +77,12 @@ def apply_year(spark: SparkSession, t: Tables, state: str, year: int, entries: D
         L.link_edges(patents, trials, old_links, new_projects, latest=True))
     _write_year(created.withColumn("export_year", F.lit(year)), f"{state}/link_edges")
 
-    mentions = spark.read.schema(MENTION_SCHEMA).parquet(f"{state}/mentions")
     titled = projects.where(is_usable("project_title")).select("application_id").distinct()
-    mentions.join(titled, "application_id", "left_semi").drop("export_year").distinct() \
-        .write.mode("overwrite").parquet(f"{state}/build-{year}-mentions")
-    mentions = spark.read.parquet(f"{state}/build-{year}-mentions")
-    link_edges = spark.read.schema("src string, dst string, type string, export_year int").parquet(
-        f"{state}/link_edges").select("src", "dst", "type")
+    mentions = (spark.read.schema(MENTION_SCHEMA).parquet(f"{state}/mentions")
+                .where(F.col("export_year") <= year)
+                .join(titled, "application_id", "left_semi").drop("export_year").distinct())
+    link_edges = (spark.read.schema("src string, dst string, type string, export_year int")
+                  .parquet(f"{state}/link_edges").where(F.col("export_year") <= year).select("src", "dst", "type"))
     view = SimpleNamespace(grant_projects=projects, grant_abstracts=abstracts, publication_links=links,
                            patent_snapshots=patents, trial_snapshots=trials,
                            vocab_terms=t.vocab_terms, curie_prefixes=t.curie_prefixes)
@@ -121,6 +116,7 @@ def refresh_graph(spark: SparkSession, base_dir: str, state: str) -> tuple[DataF
     current = done[max(done)] if done else None
     nodes, edges = (current.nodes, current.edges) if current else (None, None)
     if todo:
+        check_unique_applications(t.grant_projects)
         entries = A.vocabulary_entries(t.vocab_terms, t.stop_words)
         lengths = A.entry_lengths(entries)
         patents, trials = L.latest_snapshot(t.patent_snapshots), L.latest_snapshot(t.trial_snapshots)
