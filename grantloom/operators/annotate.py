@@ -1,6 +1,6 @@
 """Dictionary annotation of project titles and abstracts.
 
-Matching rules (our statement of the external annotator's contract):
+Matching rules (our statement of what the external annotator does):
 
 1. Tokens are maximal runs of Unicode letters and digits of the lower-cased
    text.  Vocabulary texts are tokenised the same way and joined with single
