@@ -1,0 +1 @@
+"""DataFrame operators: link joins, annotation, entities, graph assembly and queries, search."""

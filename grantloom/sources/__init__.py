@@ -1,0 +1 @@
+"""Readers and writers for landed exports and interchange files."""

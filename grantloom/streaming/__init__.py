@@ -1,0 +1 @@
+"""Incremental (Structured Streaming) versions of the link and annotation jobs."""
