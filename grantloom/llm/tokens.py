@@ -99,7 +99,7 @@ class TextEncoder:
             from sentencepiece import SentencePieceProcessor
             model = SentencePieceProcessor(model_file=path)
             self._library = lambda texts: model.encode(texts, num_threads=1)
-            self.by_chunk, self.pieces = False, None
+            self.by_chunk, self.pieces, self.vocabulary = False, None, model.vocab_size()
             return
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -108,6 +108,7 @@ class TextEncoder:
         model.no_padding()
         self._library = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         self.by_chunk = self._chunks_are_independent(model)
+        self.vocabulary = model.get_vocab_size()
         self.spec = json.loads(model.to_str())
         self.pieces = WordPieces(model, self.spec) if self.by_chunk and WordPieces.describes(self.spec) else None
 

@@ -137,6 +137,27 @@ def window_starts(first: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(inside[:total - length + 1])
 
 
+def text_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of ``length`` words, and the offsets of the texts.
+
+    A text with fewer words, but at least one, is a single shingle of all its words.
+    """
+    counts = words.counts
+    short = np.flatnonzero((counts > 0) & (counts < length))
+    sizes = np.maximum(counts - length + 1, 0)
+    sizes[short] = 1
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    shingles = np.empty(first[-1], np.uint64)
+    whole = np.ones(first[-1], dtype=bool)
+    whole[first[short]] = False
+    shingles[whole] = window_hashes(words.hashes, length)[window_starts(words.first, length)]
+    for n in range(1, length):
+        texts = short[counts[short] == n]
+        if len(texts):
+            shingles[first[texts]] = mix(window_hashes(words.hashes, n)[words.first[texts]] + np.uint64(n))
+    return shingles, first
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or one longer text."""
