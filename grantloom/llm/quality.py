@@ -94,11 +94,11 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, alpha: float = 0.3
     return weights(pull, squares).astype(np.float32)
 
 
-def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                        key_col: str = "doc_id", max_rows: int = 8_000) -> np.ndarray:
-    """Weights learned from at most ``max_rows`` labelled rows.
+def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        label_col: str = "quality", max_rows: int = 8_000) -> np.ndarray:
+    """Weights learned from the texts of at most ``max_rows`` rows of ``labels``.
 
-    The sample is the rows with the smallest hash of ``key_col``, so it does not
+    The sample is the rows with the smallest hash of their id, so it does not
     depend on the order of the table.  One task learns from it.
     """
 
@@ -109,10 +109,12 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
             weights = fit(table["text"].combine_chunks(), table["label"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
-    sample = (labelled.where(F.col(label_col).isNotNull())
-              .select(F.xxhash64(key_col).alias("rank"), F.col(text_col).alias("text"),
-                      F.col(label_col).cast("double").alias("label"))
-              .orderBy("rank").limit(max_rows).coalesce(1))
+    sample = (labels.where(F.col(label_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("rank"), F.col(label_col).cast("double").alias("label"))
+              .orderBy("rank", "label").limit(max_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The sample has at most max_rows narrow rows, so the texts stay where they are.
+    sample = texts.join(F.broadcast(sample), "id").select("rank", "text", "label").repartition(1)
     rows = sample.mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(rows[0].weights, np.float32) if rows else np.zeros(BIAS + 1, np.float32)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.llm import decontamination, id_files, packing, prefix_counts, quality
+from grantloom.llm import decontamination, id_files, packing, prefix_counts, quality, similarity_join
 from grantloom.session import work_dir
 from grantloom.tables import read_table
 
@@ -38,6 +38,11 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_LENGTH).alias("over_limit")))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similarity_join.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, and where."""
     return decontamination.benchmark_leaks(read_table(spark, sf_dir, "documents"),
@@ -54,7 +59,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = remainder_of_id(3) == 1
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "quality")
-    weights = quality.train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.train_quality_model(docs, labels)
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), weights).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
