@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.llm import decontamination, id_files, packing, prefix_counts, quality, similarity_join
+from grantloom.llm import decontamination, id_files, packing, prefix_counts, quality, repeats, similarity_join
 from grantloom.session import work_dir
 from grantloom.tables import read_table
 
@@ -69,3 +69,10 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_dir(spark, "token-ids")
     id_files.write_token_ids(read_table(spark, sf_dir, "documents"), path, tokenizer_path())
     return id_files.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select(
+        "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(F.col("repeats.text").cast("binary"), 256).alias("kept_sha256"))
