@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.llm import decontamination, id_files, packing, prefix_counts, quality, repeats, similarity_join
+from grantloom.llm import code_length, decontamination, id_files, packing, prefix_counts, quality, repeats, similarity_join
 from grantloom.session import work_dir
 from grantloom.tables import read_table
 
@@ -76,3 +76,11 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select(
         "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(F.col("repeats.text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_code_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = remainder_of_id(7) == 2
+    return code_length.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
