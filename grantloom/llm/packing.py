@@ -77,8 +77,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     pieces = written(cut_documents(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                                    tokenizer, length, end_id), "packing-pieces")
     per_task = pieces.groupBy("width", "task").agg(F.count(F.lit(1)).alias("n"))
-    before = per_task.select("width", "task", (F.sum("n").over(
-        Window.partitionBy("width").orderBy("task")) - F.col("n")).alias("before"))
+    # Written first, so that the planner sees how small it is and leaves the pieces in place.
+    before = written(per_task.select("width", "task", (F.sum("n").over(
+        Window.partitionBy("width").orderBy("task")) - F.col("n")).alias("before")), "packing-ranks")
     demand = {row.width: row.n for row in per_task.groupBy("width").agg(F.sum("n").alias("n")).collect()}
 
     slots, sequences, taken = [], 0, Counter()
