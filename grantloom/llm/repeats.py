@@ -50,7 +50,7 @@ def _pack_sorted(keys: np.ndarray) -> bytes:
     """Ascending keys as differences, byte plane by byte plane: the high planes are nearly empty
     and cost the compressed shuffle little."""
     steps = np.diff(keys, prepend=keys[:1] * 0)
-    return steps.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+    return steps.view(np.uint8).reshape(-1, keys.dtype.itemsize).T.tobytes()
 
 
 def _unpack_sorted(packed: bytes, key_type: str) -> np.ndarray:
@@ -92,8 +92,9 @@ def _send(lookups: Callable[[pa.RecordBatch], Lookups], parts: int, key_type: st
                                  ((text[known], place[known].astype(np.uint32)), text[known].view(np.uint64) % np.uint64(parts))):
                 by_part = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[by_part], np.arange(parts + 1, dtype=np.uint64))
-                pack = (lambda v: _pack_sorted(np.sort(v))) if values[0] is probe else np.ndarray.tobytes
-                groups += [[pack(v[by_part][a:b]) for a, b in zip(cuts[:-1], cuts[1:])] for v in values]
+                for v in values:
+                    dealt = [v[by_part][a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+                    groups.append([_pack_sorted(np.sort(d)) if v is probe else d.tobytes() for d in dealt])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)),
                                               *(pa.array(group, pa.binary()) for group in groups)], names)
     return rows
