@@ -21,7 +21,7 @@ from grantloom.llm.quality import quality_score, train_quality_model
 from grantloom.llm.queries import SEQUENCE_LENGTH, tokenizer_path
 from grantloom.llm.repeats import without_repeats
 from grantloom.llm.similarity_join import similar_documents
-from grantloom.llm.stages import written
+from grantloom.llm.stages import broadcast_if_small, written
 from grantloom.tables import read_table
 
 
@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the document with the smallest id of each group of near copies."""
     groups = similar_documents(docs)
     copies = written(groups.where("doc_id <> component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(copies, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop the documents that hold a benchmark item."""
     leaks = written(benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct(),
                     "pipeline-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(leaks, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.llm.stages import written
+from grantloom.llm.stages import broadcast_if_small, written
 from grantloom.llm.words import Words, split_words, text_slices, window_hashes, window_starts
 
 # Words about which one range of hashes is built.
@@ -126,7 +126,9 @@ def _repeated(texts: DataFrame, lookups: Callable[[pa.RecordBatch], Lookups], pa
     """``(text_key, places)``: the places of each text whose keys occur more than once."""
     rows = texts.mapInArrow(_send(lookups, parts, key_type), _SCHEMA)
     found = rows.groupBy("part").applyInArrow(_answer(key_type), "text_key bigint, places binary")
-    return written(found.groupBy("text_key").agg(F.collect_list("places").alias("places")), name)
+    found = written(found.groupBy("text_key").agg(F.collect_list("places").alias("places")), name)
+    sizes = F.aggregate(F.transform("places", F.octet_length), F.lit(0), lambda a, b: a + b + 16)
+    return broadcast_if_small(found, sizes + 32)
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:

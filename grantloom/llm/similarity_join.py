@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.links import linked_components
 from grantloom.llm.partition_signatures import signatures
-from grantloom.llm.stages import written
+from grantloom.llm.stages import broadcast_if_small, written
 from grantloom.llm.words import mix, split_words, text_shingles, text_slices
 
 SHINGLE_WORDS = 5
-# Shingles about which one range of signatures, and one block of sets, is built.
+# Shingles about which one range of signatures, and one block of a group's sets, is built.
 RANGE_SHINGLES = 2_000_000
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 300_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,7 +170,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     members = groups.unionAll(groups.select(F.col("root").alias("node"), "root").distinct()).distinct().join(chosen, "node")
     weight = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = written(members.join(weight, "root").select("id", "root", "node", "blocks"), "similar-members")
-    sets = texts.join(members, "id").select("root", "node", "blocks", "text").mapInArrow(
+    sets = texts.join(broadcast_if_small(members, F.lit(32)), "id").select("root", "node", "blocks", "text").mapInArrow(
         _set_rows, "root bigint, node bigint, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     links = (sets.withColumn("own", own)
