@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.text import annotatable, tokens
 from grantloom.operators import annotate as A
-from grantloom.operators.partitioning import ensure_parallelism
 
 KEYS = ["application_id", "line_no"]
 
 
 def _positions(texts: DataFrame) -> DataFrame:
-    return (ensure_parallelism(texts).select(*KEYS, F.posexplode(tokens("text")).alias("pos", "word")))
+    return (texts.select(*KEYS, F.posexplode(tokens("text")).alias("pos", "word")))
 
 
 def context_words(mentions: DataFrame, positions: DataFrame, window: int) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, node_id
 from grantloom.functions.nulls import null_if_token
 from grantloom.functions.text import flatten_newlines
-from grantloom.operators.partitioning import ensure_parallelism
 from grantloom.operators.projects import project_cores
 
 EDGE_COLUMNS = ("src", "dst", "type")
@@ -64,7 +63,7 @@ def fan_out(links: DataFrame, projects: DataFrame) -> DataFrame:
     NULL and unknown cores give no row; repeated link rows repeat.
     """
     lookup = project_cores(projects).withColumnRenamed("core_project_num", "core")
-    return ensure_parallelism(links.where(F.col("core").isNotNull())).join(lookup, "core", "inner")
+    return links.where(F.col("core").isNotNull()).join(lookup, "core", "inner")
 
 
 def _edges(joined: DataFrame, kind: str, key: str) -> DataFrame:
@@ -200,19 +199,17 @@ def org_patent_leaderboard(patents: DataFrame, projects: DataFrame, top: int = 2
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "org_name", "n_patents")
 
 
-def approx_publications_by_org(links: DataFrame, projects: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct publications per organisation (HyperLogLog++).
+def approx_publications_by_org(links: DataFrame, projects: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct publications per organisation (HyperLogLog).
 
     Sketches are built map-side and merged per organisation, so no set of
-    publication ids is ever gathered for one organisation.  With the default
-    relative standard deviation of 1% an estimate is far inside 5%.
+    publication ids is ever gathered for one organisation.  A sketch
+    counts few publications exactly, and with the default size its standard
+    error is below 1%.
     """
-    orgs = (project_cores(projects).withColumnRenamed("core_project_num", "core")
-            .join(projects.select("application_id", null_if_token("org_name").alias("org_name")),
-                  "application_id")
-            .where(F.col("org_name").isNotNull())
-            .select("core", "org_name").distinct())
+    orgs = (projects.select(null_if_token("core_project_num").alias("core"), null_if_token("org_name").alias("org_name"))
+            .where("core is not null and org_name is not null").distinct())
     return (publication_links(links).where(F.col("core").isNotNull())
             .join(orgs, "core", "inner")
             .groupBy("org_name")
-            .agg(F.approx_count_distinct("pmid", rsd=rsd).cast("double").alias("n_publications")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pmid", log2_buckets)).cast("double").alias("n_publications")))

@@ -89,8 +89,9 @@ KNOWN_CRITERIA = (set(LIST_CRITERIA) | set(DATE_RANGES) | set(FLAG_CRITERIA) | {
 
 
 def _contains_any(value: Column, fragments: list[str]) -> Column:
-    low = F.lower(value)
-    return reduce(lambda a, b: a | b, [low.contains(f.lower()) for f in fragments])
+    # Upper case first, so that letters such as the sharp s fold as in casefold().
+    low = F.lower(F.upper(value))
+    return reduce(lambda a, b: a | b, [low.contains(f.casefold()) for f in fragments])
 
 
 def _person_matches(people: str, fragments: list[str]) -> Column:
@@ -196,20 +197,17 @@ def search_projects(records: DataFrame, columns: list[str | Column], **criteria)
     return distinct_records(records.where(search_condition(criteria)), columns)
 
 
-def relevance_search(records: DataFrame, columns: list[str | Column], limit: int = 500,
-                     **criteria) -> DataFrame:
-    """Records matching at least one criterion, closest first: ``relevance``
-    is the number of criteria matched; ties by appl_id.  The first ``limit``
-    rows, numbered by ``rank``."""
+def relevance_search(records: DataFrame, columns: list[str | Column], **criteria) -> DataFrame:
+    """All records matching at least one criterion, closest first:
+    ``relevance`` is the number of criteria matched; ties by appl_id.  For one
+    page of them, pass the result to ``limit`` or ``sorted_page``."""
     conds = list(criterion_conditions(criteria).values())
     if not conds:
         raise ValueError("relevance search needs at least one criterion")
     score = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(False)).cast("int") for c in conds])
     scored = distinct_records(records.select("*", score.alias("relevance")).where(F.col("relevance") > 0),
                               [*columns, "relevance"])
-    order = [F.col("relevance").desc(), F.col("appl_id").asc()]
-    top = scored.orderBy(*order).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return scored.orderBy(F.col("relevance").desc(), F.col("appl_id").asc())
 
 
 def select_fields(records: DataFrame, include: list[str] | None = None,

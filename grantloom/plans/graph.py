@@ -125,10 +125,11 @@ def export_graph_files(spark: SparkSession, base_dir: str, out_dir: str | None =
     write_graph_files(export_tables(t), out_dir)
     written = read_graph_files(spark, out_dir)
     counts = [written[name].select(F.lit(name).alias("dataset")) for name in DATASETS]
-    out = counts[0]
-    for c in counts[1:]:
+    # One row that stands for the dataset itself, so that an empty one is listed too.
+    out = spark.createDataFrame([(name,) for name in DATASETS], "dataset string")
+    for c in counts:
         out = out.unionByName(c)
-    return out.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"))
+    return out.groupBy("dataset").agg((F.count(F.lit(1)) - 1).alias("n_rows"))
 
 
 def import_graph(spark: SparkSession, in_dir: str) -> tuple[G.Graph, DataFrame]:
@@ -178,12 +179,20 @@ class DuplicateApplicationIds(ValueError):
     pass
 
 
-def check_unique_applications(projects: DataFrame, show: int = 20) -> None:
-    """Fail, naming up to ``show`` offenders, if an application id repeats."""
-    dupes = P.duplicate_application_ids(projects).orderBy("application_id").limit(show).collect()
-    if dupes:
-        named = ", ".join(f"{r.application_id} ({r.n_rows} rows)" for r in dupes)
-        raise DuplicateApplicationIds(f"repeated application ids in the project table: {named}")
+def check_unique_applications(projects: DataFrame, out: str, show: int = 20) -> None:
+    """Fail if an application id repeats.
+
+    All offenders are written to ``<out>/duplicate_application_ids``; the error
+    gives their number, that path and the first ``show`` of them.
+    """
+    path = f"{out}/duplicate_application_ids"
+    P.duplicate_application_ids(projects).write.mode("overwrite").parquet(path)
+    dupes = projects.sparkSession.read.parquet(path)
+    found = dupes.count()
+    if found:
+        named = ", ".join(f"{r.application_id} ({r.n_rows} rows)"
+                          for r in dupes.orderBy("application_id").limit(show).collect())
+        raise DuplicateApplicationIds(f"{found} repeated application ids in the project table, listed in {path}: {named}")
 
 
 def assemble_graph(spark: SparkSession, t, mentions: DataFrame, out: str,
@@ -219,7 +228,7 @@ def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     application ids repeat."""
     out = (out_dir or work_dir(spark, "graph")).rstrip("/")
     t = Tables(spark, base_dir)
-    check_unique_applications(t.grant_projects)
+    check_unique_applications(t.grant_projects, out)
     A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words) \
         .write.mode("overwrite").parquet(f"{out}/mentions")
     return assemble_graph(spark, t, spark.read.parquet(f"{out}/mentions"), out)

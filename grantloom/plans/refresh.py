@@ -116,7 +116,7 @@ def refresh_graph(spark: SparkSession, base_dir: str, state: str) -> tuple[DataF
     current = done[max(done)] if done else None
     nodes, edges = (current.nodes, current.edges) if current else (None, None)
     if todo:
-        check_unique_applications(t.grant_projects)
+        check_unique_applications(t.grant_projects, state)
         entries = A.vocabulary_entries(t.vocab_terms, t.stop_words)
         lengths = A.entry_lengths(entries)
         patents, trials = L.latest_snapshot(t.patent_snapshots), L.latest_snapshot(t.trial_snapshots)

@@ -84,13 +84,13 @@ def project_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 500 records matching the most of: fiscal years 2018-2020, activity
+    """All records matching any of these, closest first: fiscal years 2018-2020, activity
     R01 or R21, state CA/NY/MA, spending category 12/57/200, an investigator
     named like 'kin'; ties by appl_id."""
-    return S.relevance_search(_records(spark, base_dir), BASE, limit=500,
+    return S.relevance_search(_records(spark, base_dir), BASE,
                               fiscal_years=[2018, 2019, 2020], activity_codes=["R01", "R21"],
                               org_states=["CA", "NY", "MA"], spending_categories=[12, 57, 200],
-                              pi_names=["kin"]).select("rank", *BASE, "relevance")
+                              pi_names=["kin"])
 
 
 def select_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,23 +105,26 @@ def sorted_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return page.select("position", "appl_id", "project_num", "award_amount")
 
 
-def _publication_pairs(t: Tables) -> DataFrame:
+def _publication_pairs(links: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (core, pmid) link pairs of known cores with the core's latest
     application id."""
-    pairs = (t.publication_links.select(null_if_token("project_number").alias("core_project_num"), "pmid")
+    pairs = (links.select(null_if_token("project_number").alias("core_project_num"), "pmid")
              .where(F.col("core_project_num").isNotNull()).distinct())
-    return pairs.join(P.latest_application(t.grant_projects), "core_project_num", "inner")
+    return pairs.join(P.latest_application(projects), "core_project_num", "inner")
 
 
 def search_publications(spark: SparkSession, base_dir: str, core_project_nums=("P30CA099817", "R01CA100001"),
                         pmids=(), appl_ids=()) -> DataFrame:
-    """Publications of the given core projects with the latest application."""
+    """Publications of the given core projects with the latest application.
+
+    The criteria are put on the raw link columns, so they reach the scan."""
     t = Tables(spark, base_dir)
-    rows = _publication_pairs(t)
+    links = t.publication_links
     if core_project_nums:
-        rows = rows.where(F.col("core_project_num").isin(*core_project_nums))
+        links = links.where(F.col("project_number").isin(*core_project_nums))
     if pmids:
-        rows = rows.where(F.col("pmid").isin(*pmids))
+        links = links.where(F.col("pmid").isin(*pmids))
+    rows = _publication_pairs(links, t.grant_projects)
     if appl_ids:
         cores = (P.project_cores(t.grant_projects).where(F.col("application_id").isin(*appl_ids))
                  .select("core_project_num").distinct())
@@ -129,16 +132,25 @@ def search_publications(spark: SparkSession, base_dir: str, core_project_nums=("
     return rows.select("core_project_num", "pmid", "appl_id")
 
 
+def _save_once(rows: DataFrame, out_dir: str, name: str, fields: list[str] | None = None) -> DataFrame:
+    """Run an extract once, keep it as ``<name>.parquet``, save its ``fields``
+    (all by default) as ``<name>.csv``, and return the kept rows."""
+    path = f"{out_dir}/{name}.parquet"
+    rows.write.mode("overwrite").parquet(path)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_search_csv((kept.select(fields) if fields else kept).coalesce(1), f"{out_dir}/{name}.csv")
+    return kept
+
+
 def extract_api_publications(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first 20 pages of 500 publication links by (appl_id, pmid, core),
     saved as ``publication_data.csv``."""
     t = Tables(spark, base_dir)
-    pages = S.paged_extract(_publication_pairs(t), ["appl_id", "pmid", "core_project_num"],
+    pages = S.paged_extract(_publication_pairs(t.publication_links, t.grant_projects), ["appl_id", "pmid", "core_project_num"],
                             page_size=500, pages=20)
     result = pages.select("page", "core_project_num", "pmid", "appl_id")
     out_dir = out_dir or work_dir(spark, "api-extract")
-    write_search_csv(result.coalesce(1), f"{out_dir}/publication_data.csv")
-    return result
+    return _save_once(result, out_dir, "publication_data")
 
 
 def extract_api_projects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,8 +159,8 @@ def extract_api_projects(spark: SparkSession, base_dir: str, out_dir: str | None
     records = S.select_fields(_records(spark, base_dir), list(S.EXTRACT_FIELDS), fill_missing=True).distinct()
     pages = S.paged_extract(records, ["appl_id", "project_num"], page_size=500, pages=30)
     out_dir = out_dir or work_dir(spark, "api-extract")
-    write_search_csv(pages.drop("position").coalesce(1), f"{out_dir}/project_data.csv")
-    return pages.select("page", "row_in_page", "appl_id", "project_num", "core_project_num",
+    saved = _save_once(pages, out_dir, "project_data", list(S.EXTRACT_FIELDS))
+    return saved.select("page", "row_in_page", "appl_id", "project_num", "core_project_num",
                         "fiscal_year", "award_amount")
 
 

@@ -17,6 +17,7 @@ READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
     "enforceSchema": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8", "nullValue": "\u0000", "emptyValue": "",
+    "unescapedQuoteHandling": "RAISE_ERROR",
 }
 # Row position inside one partition: the low 33 bits of the generated id.  A
 # multi-line CSV file is never split, so one partition is one file.
