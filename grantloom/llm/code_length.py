@@ -18,13 +18,14 @@ probability 1/2; repeated rows count each time; an empty table gives no rows.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.context_tree import DEPTH, SPLIT, Branches, crown_table, text_grams
 from grantloom.llm.stages import written
-from grantloom.llm.words import mix, split_words, text_slices
+from grantloom.llm.words import distinct, mix, split_words, text_slices
 
 BLOCK_BYTES = 8 << 20
 # Stands for the end of a text among the words.
@@ -76,16 +77,16 @@ def _ask(parts: int):
         grams, sizes, words, counts = _block_keys(table)
         columns = {name: [] for name in ("kind", "part", "keys", "counts")}
         for kind, keys, lengths, part_of in ((0, grams, sizes, _gram_parts), (1, words, counts, _word_parts)):
-            distinct = np.unique(np.concatenate([np.unique(k) for k in keys]))
-            seen, row = np.zeros(len(distinct), np.int64), 0
+            known = distinct(np.concatenate([distinct(k) for k in keys]))
+            seen, row = np.zeros(len(known), np.int64), 0
             for some, length in zip(keys, lengths):
                 learned, times = np.unique(some[np.repeat(learns[row:row + len(length)], length)], return_counts=True)
-                seen[np.searchsorted(distinct, learned)] += times
+                seen[np.searchsorted(known, learned)] += times
                 row += len(length)
-            for part, at in enumerate(_split(distinct, part_of(distinct, parts), parts)):
+            for part, at in enumerate(_split(known, part_of(known, parts), parts)):
                 columns["kind"].append(kind)
                 columns["part"].append(part)
-                columns["keys"].append(_steps(distinct[at]))
+                columns["keys"].append(_steps(known[at]))
                 columns["counts"].append(seen[at].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
         n = len(columns["kind"])
         return pa.table({"kind": pa.array(columns["kind"], pa.int32()), "part": pa.array(columns["part"], pa.int32()),
@@ -99,31 +100,31 @@ def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     asked = [_keys(packed) for packed in table["keys"].to_pylist()]
     counts = [np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).reshape(-1)
               for packed in table["counts"].to_pylist()]
-    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)), asked
+    known, place = np.unique(np.concatenate(asked), return_inverse=True)
+    return known, np.bincount(place, np.concatenate(counts), len(known)), asked
 
 
 def _crown_rows(table: pa.Table) -> pa.Table:
-    distinct, counts, _ = _totals(table)
+    known, counts, _ = _totals(table)
     names = ("key", "log_weighted", "zeros", "ones")
-    if not len(distinct):
+    if not len(known):
         return pa.table({name: pa.array([], pa.int64() if name == "key" else pa.float64()) for name in names})
-    return pa.table(dict(zip(names, Branches(distinct, counts).crown_rows())))
+    return pa.table(dict(zip(names, Branches(known, counts).crown_rows())))
 
 
 def _answer(crown: np.ndarray):
     def answer(table: pa.Table) -> pa.Table:
-        distinct, counts, asked = _totals(table)
+        known, counts, asked = _totals(table)
         words = table["kind"][0].as_py() == 1
-        if words or not len(distinct):
+        if words or not len(known):
             values = counts.astype(np.float64)
         else:
-            values = Branches(distinct, counts).log10_probabilities(crown)
+            values = Branches(known, counts).log10_probabilities(crown)
         n = len(asked)
         kind = np.float64 if words else np.float32
         return pa.table({
             "block": table["block"], "kind": table["kind"], "part": table["part"],
-            "values": pa.array([values[np.searchsorted(distinct, keys)].astype(kind).view(np.uint8)
+            "values": pa.array([values[np.searchsorted(known, keys)].astype(kind).view(np.uint8)
                                 .reshape(-1, kind().itemsize).T.tobytes() for keys in asked], pa.binary()),
             # Counted once per range: what all training texts hold.
             "tokens": pa.array([int(counts.sum()) if words and i == 0 else 0 for i in range(n)], pa.int64()),
@@ -139,23 +140,23 @@ def _score(parts: int, train_tokens: int, train_distinct: int):
         answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
         looked_up = []
         for kind, keys, part_of, form in ((0, grams, _gram_parts, np.float32), (1, words, _word_parts, np.float64)):
-            distinct = np.unique(np.concatenate([np.unique(k) for k in keys]))
-            values = np.empty(len(distinct))
+            known = distinct(np.concatenate([distinct(k) for k in keys]))
+            values = np.empty(len(known))
             packed = answers.filter(pa.compute.equal(answers["kind"], kind))["values"].to_pylist()
-            for at, sent in zip(_split(distinct, part_of(distinct, parts), parts), packed):
+            for at, sent in zip(_split(known, part_of(known, parts), parts), packed):
                 planes = np.frombuffer(sent, np.uint8).reshape(form().itemsize, -1)
                 values[at] = np.ascontiguousarray(planes.T).view(form).reshape(-1)
-            looked_up.append((distinct, values))
+            looked_up.append((pd.Index(known), values))
         sums = {name: [] for name in names[1:]}
         for gram, size, word, count in zip(grams, sizes, words, counts):
             (known_grams, chance), (known_words, times) = looked_up
-            seen = times[np.searchsorted(known_words, word)]
+            seen = times[known_words.get_indexer(word)]
             start = np.cumsum(count) - count
             sums["n_tokens"].append(count)
             sums["n_known"].append(np.add.reduceat((seen > 0).astype(np.int64), start))
             sums["base_score"].append(np.add.reduceat(
                 np.log10((seen + 1) / (train_tokens + train_distinct + 1)), start))
-            sums["score"].append(np.add.reduceat(chance[np.searchsorted(known_grams, gram)], np.cumsum(size) - size))
+            sums["score"].append(np.add.reduceat(chance[known_grams.get_indexer(gram)], np.cumsum(size) - size))
         return pa.table({"id": texts["id"], **{name: np.concatenate(parts_) for name, parts_ in sums.items()}})
     return score
 

@@ -38,6 +38,14 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix(steps + np.uint64(seed)) | np.uint64(1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; for large arrays far faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 _BYTE_VALUES = random_words(256, seed=1)
 
 
