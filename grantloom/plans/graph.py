@@ -84,7 +84,7 @@ def _ordered_nodes(t: Tables, exports: dict[str, DataFrame]) -> DataFrame:
     """Export nodes with their import order, as ``(id, label, properties, ord)``."""
     return G.node_table(project=exports["research_project_nodes"], entity=exports["bio_entity_nodes"],
                         patent=exports["_patent_rows"], trial=exports["_trial_rows"],
-                        publication=exports["publication_nodes"])
+                        publication=exports["publication_nodes"].distinct())
 
 
 def union_graph(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,10 +249,20 @@ def rejected_edges(spark: SparkSession, out: str) -> DataFrame:
             .where(~F.col("kept")).select("src", "dst", "type"))
 
 
-def built_graph(spark: SparkSession, base_dir: str) -> G.Graph:
-    return read_built_graph(spark, build_graph_tables(spark, base_dir))
+def saved_tables(out: str) -> dict[str, str]:
+    """Where ``build_graph_tables`` puts what: ``edges`` holds the kept and,
+    flagged as such, the rejected edges."""
+    return {name: f"{out.rstrip('/')}/{name}" for name in ("nodes", "edges", "null_id_nodes", "records")}
 
 
-def build_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The validated graph's nodes: ``(id, label, properties)``."""
-    return built_graph(spark, base_dir).nodes
+def built_graph(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> G.Graph:
+    """The graph saved in ``graph_dir``, or a new one built from the tables."""
+    return read_built_graph(spark, graph_dir or build_graph_tables(spark, base_dir))
+
+
+def build_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The validated graph's nodes: ``(id, label, properties)``.
+
+    With ``out_dir`` the graph stays there (``saved_tables`` names its parts),
+    and every graph query can read it instead of building its own."""
+    return read_built_graph(spark, build_graph_tables(spark, base_dir, out_dir)).nodes

@@ -1,4 +1,8 @@
-"""Queries over the validated graph built from the raw exports."""
+"""Queries over the validated graph.
+
+Each takes the folder of a saved graph (``build_graph`` with ``out_dir``), so that
+one build serves many queries; without it, a graph is built from the raw exports.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +12,39 @@ from pyspark.sql import functions as F
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, NODE_PREFIXES
 from grantloom.operators import graph_queries as Q
 from grantloom.operators.components import connected_components
-from grantloom.plans.graph import built_graph
+from grantloom.plans.graph import build_graph_tables, built_graph, read_built_graph, rejected_edges
+from grantloom.session import work_dir
 
 
-def match_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+def match_paths(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """The first 25 has_patent paths into Patent nodes, by src then dst."""
-    return Q.match_paths(built_graph(spark, base_dir), None, "has_patent", "Patent", 25)
+    return Q.match_paths(built_graph(spark, base_dir, graph_dir), None, "has_patent", "Patent", 25)
 
 
-def smoke_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+def smoke_paths(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Any 25 relationships of the graph with their end labels."""
-    return Q.smoke_paths(built_graph(spark, base_dir), 25)
+    return Q.smoke_paths(built_graph(spark, base_dir, graph_dir), 25)
 
 
-def term_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.term_cooccurrence(built_graph(spark, base_dir), min_projects=1)
+def term_cooccurrence(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    return Q.term_cooccurrence(built_graph(spark, base_dir, graph_dir), min_projects=1)
 
 
-def project_output_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.project_output_counts(built_graph(spark, base_dir))
+def project_output_counts(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    return Q.project_output_counts(built_graph(spark, base_dir, graph_dir))
 
 
-def entity_project_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.entity_project_counts(built_graph(spark, base_dir))
+def entity_project_counts(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    return Q.entity_project_counts(built_graph(spark, base_dir, graph_dir))
 
 
-def entity_trends_by_ic_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.entity_trends_by_ic_year(built_graph(spark, base_dir))
+def entity_trends_by_ic_year(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    return Q.entity_trends_by_ic_year(built_graph(spark, base_dir, graph_dir))
 
 
-def linked_project_components(spark: SparkSession, base_dir: str) -> DataFrame:
+def linked_project_components(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Projects clustered by shared patents, trials or publications."""
-    graph = built_graph(spark, base_dir)
+    graph = built_graph(spark, base_dir, graph_dir)
     start = len(NODE_PREFIXES["project"]) + 1
     app = F.expr(f"CAST(substr(id, {start}) AS BIGINT)")
     vertices = graph.nodes.where(F.col("label") == NODE_LABELS["project"]).select(app.alias("v"))
@@ -50,13 +55,11 @@ def linked_project_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return comps.select(F.col("v").alias("application_id"), "component", "size")
 
 
-def rejected_edges_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def rejected_edges_report(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Edges left out of the graph, counted per edge type and reason: a NULL
     target (an entity whose prefix is unknown), a source project that is not
     a node (untitled or unannotated), or a target that is not a node."""
-    from grantloom.plans.graph import build_graph_tables, read_built_graph, rejected_edges
-
-    out = build_graph_tables(spark, base_dir)
+    out = graph_dir or build_graph_tables(spark, base_dir)
     ids = read_built_graph(spark, out).nodes.select("id")
     rejected = rejected_edges(spark, out)
     src_ok = ids.select(F.col("id").alias("src"), F.lit(True).alias("src_ok"))
@@ -69,6 +72,19 @@ def rejected_edges_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_edges"), F.countDistinct("src").alias("n_sources")))
 
 
-def entity_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+def entity_pair_lift(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Entity pairs mentioned together in at least two projects, with lift."""
-    return Q.entity_pair_lift(built_graph(spark, base_dir), min_projects=2)
+    return Q.entity_pair_lift(built_graph(spark, base_dir, graph_dir), min_projects=2)
+
+
+def saved_graph_overview(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Which kinds of nodes the saved graph links, and how many of them.
+
+    Builds and saves the graph first unless ``graph_dir`` already holds one."""
+    saved = graph_dir or build_graph_tables(spark, base_dir, work_dir(spark, "saved-graph"))
+    return Q.link_overview(read_built_graph(spark, saved))
+
+
+def entity_funding_outputs(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Money and outputs of the projects that mention each entity."""
+    return Q.entity_funding_outputs(built_graph(spark, base_dir, graph_dir))

@@ -20,3 +20,14 @@ def test_estimates_within_five_percent(spark, sf_mid):
     assert set(est) == set(truth)
     for org, n in truth.items():
         assert abs(est[org] - n) <= 0.05 * n, (org, est[org], n)
+
+
+def test_small_organisations_are_counted_within_five_percent(spark):
+    """Made-up organisations with 15 publications each: one publication too few would be 7 % off."""
+    projects = spark.range(2000).selectExpr("id AS application_id", "concat('C', id) AS core_project_num",
+                                            "concat('ORG ', id) AS org_name")
+    links = spark.range(30000).selectExpr("id AS pmid", "concat('C', id % 2000) AS project_number")
+    from grantloom.operators.links import approx_publications_by_org
+
+    estimates = approx_publications_by_org(links, projects)
+    assert estimates.count() == 2000 and estimates.where("abs(n_publications - 15) > 0.75").isEmpty()

@@ -118,3 +118,32 @@ def test_entity_pair_lift(golden):
     got = {(r.entity_a, r.entity_b): r.lift for r in Q.entity_pair_lift(graph, min_projects=1).collect()}
     assert got == {("chebi:15", "mesh:D001"): 3.0, ("chebi:15", "mesh:D002"): 3.0, ("mesh:D001", "mesh:D002"): 3.0}
     assert Q.entity_pair_lift(graph, min_projects=2).count() == 0
+
+
+def test_queries_over_the_saved_graph(spark, golden):
+    from grantloom.plans import graph_queries as jobs
+
+    _, out = golden
+    project = "nihreporter.project:"
+
+    def ask(job):
+        # The tables' folder does not exist, so only the saved graph can answer.
+        return job(spark, "/no/such/folder", out).collect()
+
+    paths = [tuple(row) for row in ask(jobs.match_paths)]
+    assert paths == [(f"{project}{i}", "ResearchProject", "has_patent", "google.patent:US1", "Patent") for i in (1, 2, 5)]
+    assert len(ask(jobs.smoke_paths)) == 14
+    overview = {row.type: tuple(row)[3:] for row in ask(jobs.saved_graph_overview)}
+    assert overview == {"has_grounded_term": (5, 3, 5, 0), "has_patent": (3, 3, 1, 1),
+                        "has_clinical_trial": (1, 1, 1, 1), "has_publication": (3, 3, 1, 1)}
+    funding = {row.entity_id: tuple(row)[2:] for row in ask(jobs.entity_funding_outputs)}
+    assert funding == {"hgnc:11": (1, 2000, 1, 0, 1), "uniprot:P01": (1, 4000, 0, 0, 0),
+                       **{entity: (1, 1000, 1, 0, 1) for entity in ("chebi:15", "mesh:D001", "mesh:D002")}}
+    assert {row.application_id: row.component for row in ask(jobs.linked_project_components)} == {1: 1, 2: 1, 5: 1, 4: 4}
+
+
+def test_repeated_application_ids_stop_the_build(spark, tmp_path):
+    projects = spark.createDataFrame([(i % 30, "x") for i in range(60)] + [(99, "y")], "application_id bigint, t string")
+    with pytest.raises(plan.DuplicateApplicationIds, match="30 repeated application ids"):
+        plan.check_unique_applications(projects, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/duplicate_application_ids").count() == 30

@@ -66,3 +66,15 @@ def test_abstract_mentions_stream_restarts(spark, sf_small, scratch):
                                                     "term"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streamed_tables_may_be_files_or_folders(spark, sf_small, scratch):
+    from grantloom.plans.streams import stream_publication_edges
+
+    t = Tables(spark, sf_small)
+    for name in ("grant_projects", "publication_links"):
+        getattr(t, name).repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
+    expected = L.publication_edges(t.publication_links, t.grant_projects)
+    for folder in (sf_small, f"{scratch}/parts"):
+        found = stream_publication_edges(spark, folder)
+        assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
