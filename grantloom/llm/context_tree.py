@@ -132,7 +132,7 @@ def crown_table(keys: np.ndarray, log_weighted: np.ndarray, zeros: np.ndarray, o
     Three numbers each: the weight of the two short contexts, the part of it that
     goes to bit 1, and the weight left to the longer contexts.
     """
-    own, further, seen = np.zeros((256, _NODES)), np.zeros((256, _NODES)), np.zeros((2, 256, _NODES))
+    further, seen = np.zeros((256, _NODES)), np.zeros((2, 256, _NODES))
     further[keys >> 8, keys & 255] = log_weighted
     seen[0, keys >> 8, keys & 255], seen[1, keys >> 8, keys & 255] = zeros, ones
     own = log_kt(seen[0], seen[1])
