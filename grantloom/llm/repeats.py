@@ -4,6 +4,9 @@ A window of ``window`` consecutive words is repeated if the same words also star
 anywhere else, in the same text or another.  Every word in a repeated window is
 marked, wherever it stands.
 
+A text with exact copies is repeated as a whole.  Its copies look nothing up; they only
+answer for the passages they share with other texts.
+
 1. Each text is cut into anchor blocks of half a window, side by side.  Any window
    holds one whole block.  All rolling windows of block length probe the blocks;
    blocks that more than one place has are hits.
@@ -121,45 +124,61 @@ def _answer(key_type: str):
     return answer
 
 
+def _for_join(found: DataFrame) -> DataFrame:
+    """``found``, marked for a broadcast join if its places are few."""
+    sizes = F.aggregate(F.transform("places", F.octet_length), F.lit(0), lambda a, b: a + b + 16)
+    return broadcast_if_small(found, F.coalesce(sizes, F.lit(0)) + 32)
+
+
 def _repeated(texts: DataFrame, lookups: Callable[[pa.RecordBatch], Lookups], parts: int, key_type: str,
               name: str) -> DataFrame:
     """``(text_key, places)``: the places of each text whose keys occur more than once."""
     rows = texts.mapInArrow(_send(lookups, parts, key_type), _SCHEMA)
     found = rows.groupBy("part").applyInArrow(_answer(key_type), "text_key bigint, places binary")
-    found = written(found.groupBy("text_key").agg(F.collect_list("places").alias("places")), name)
-    sizes = F.aggregate(F.transform("places", F.octet_length), F.lit(0), lambda a, b: a + b + 16)
-    return broadcast_if_small(found, sizes + 32)
+    return written(found.groupBy("text_key").agg(F.collect_list("places").alias("places")), name)
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:
-    """``(text_key, places)``: first words of the repeated windows of each text that has any.
+    """``(text_key, copied, places)``: first words of the repeated windows of each text that has any.
 
     ``text_key`` is the text's ``xxhash64``; ``places`` is a list of packed unsigned
-    32-bit integers in no order.  Equal texts share a row.
+    32-bit integers in no order.  Equal texts share a row: it is ``copied``, which
+    stands for all windows, and has no places.
     """
     block = (window + 1) // 2
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_key"),
                                                            F.col(text_col).alias("text"))
+    copies = written(texts.groupBy("text_key").count().where("count > 1").select("text_key", F.lit(True).alias("copied")),
+                     "repeat-copies")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // (6 * RANGE_WORDS))
 
+    texts = (texts.join(broadcast_if_small(copies, F.lit(16)), "text_key", "left")
+             .select("text_key", "text", F.col("copied").isNotNull().alias("copied")))
+
     def anchors(batch: pa.RecordBatch) -> Lookups:
         key, row, place = _word_places(split_words(batch.column("text")), block)
-        return key, row, place, place % block == 0
+        copied = batch.column("copied").to_numpy(zero_copy_only=False)
+        return key, row, place, (place % block == 0) & ~copied[row]
 
     hits = _repeated(texts, anchors, parts, "<u4", "repeat-anchors")
 
     def around_hits(batch: pa.RecordBatch) -> Lookups:
         words = split_words(batch.column("text"))
         key, row, place = _word_places(words, window)
-        hit = np.zeros(len(words.hashes) + 1, dtype=bool)
+        copied = batch.column("copied").to_numpy(zero_copy_only=False)
+        # Copies have not asked for their hits, so all their windows answer.
+        hit = np.append(np.repeat(copied, words.counts), False)
         for text, places in enumerate(batch.column("places").to_pylist()):
-            hit[words.first[text] + np.frombuffer(b"".join(places), np.uint32).astype(np.int64)] = True
+            hit[words.first[text] + np.frombuffer(b"".join(places or []), np.uint32).astype(np.int64)] = True
         # The one anchor block that the window holds whole.
         near = hit[words.first[row] + -(-place // block) * block]
-        return key[near], row[near], place[near], np.ones(int(near.sum()), dtype=bool)
+        return key[near], row[near], place[near], ~copied[row[near]]
 
-    return _repeated(texts.join(hits, "text_key"), around_hits, parts, "<u8", "repeat-windows")
+    near_hits = texts.join(_for_join(hits), "text_key", "left").where("copied or places is not null")
+    windows = _repeated(near_hits, around_hits, parts, "<u8", "repeat-windows")
+    return _for_join(windows.select("text_key", F.lit(False).alias("copied"), "places")
+                     .unionAll(copies.select("text_key", "copied", F.lit(None).cast("array<binary>"))))
 
 
 def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", result_col: str = "repeats") -> DataFrame:
@@ -169,9 +188,9 @@ def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", r
     """
 
     @F.arrow_udf("n_words long, n_removed long, text string")
-    def remove(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, copied: pa.Array, places: pa.Array) -> pa.Array:
         n_words, n_removed, kept = [], [], []
-        batch = pa.RecordBatch.from_arrays([texts, places], ["text", "places"])
+        batch = pa.RecordBatch.from_arrays([texts, copied, places], ["text", "copied", "places"])
         for part in text_slices(iter([batch])):
             words = split_words(part.column("text"))
             change = np.zeros(len(words.hashes) + 1, np.int64)
@@ -180,6 +199,9 @@ def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", r
                     start = words.first[row] + np.unique(np.frombuffer(b"".join(found), np.uint32)).astype(np.int64)
                     np.add.at(change, start, 1)
                     np.add.at(change, start + window, -1)
+            whole = part.column("copied").to_numpy(zero_copy_only=False) & (words.counts >= window)
+            np.add.at(change, words.first[:-1][whole], 1)
+            np.add.at(change, words.first[1:][whole], -1)
             stays = np.cumsum(change)[:-1] == 0
             data = words.data.tobytes()
             for begin, end in zip(words.first[:-1], words.first[1:]):
@@ -191,6 +213,8 @@ def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", r
                                            pa.array(kept, pa.binary()).cast(pa.string())],
                                           ["n_words", "n_removed", "text"])
 
-    found = repeated_windows(docs, window, text_col).withColumnsRenamed({"text_key": "_text_key", "places": "_places"})
+    found = repeated_windows(docs, window, text_col).withColumnsRenamed(
+        {"text_key": "_text_key", "copied": "_copied", "places": "_places"})
     return (docs.withColumn("_text_key", F.xxhash64(text_col)).join(found, "_text_key", "left")
-            .withColumn(result_col, remove(F.col(text_col), F.col("_places"))).drop("_text_key", "_places"))
+            .withColumn(result_col, remove(F.col(text_col), F.coalesce("_copied", F.lit(False)), F.col("_places")))
+            .drop("_text_key", "_copied", "_places"))

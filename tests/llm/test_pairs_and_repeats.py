@@ -9,7 +9,7 @@ import pytest
 from grantloom.llm import similarity_join
 from grantloom.llm.decontamination import benchmark_leaks
 from grantloom.llm.partition_signatures import signatures
-from grantloom.llm.repeats import without_repeats
+from grantloom.llm.repeats import repeated_windows, without_repeats
 from grantloom.llm.similarity_join import similar_documents
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -122,6 +122,18 @@ def test_repeats_equal_brute_force(spark, near_copies, window):
     assert [found[i] for i in range(len(texts))] == brute_kept(texts, window)
 
 
+def test_copies_of_a_text_store_no_place_twice(spark):
+    rng = random.Random(6)
+    copied, short = random_text(rng, 120), random_text(rng, 20)
+    texts = [" ".join(copied)] * 300 + [" ".join(short)] * 50
+    texts += [" ".join([*random_text(rng, 30), *copied[40:90], *random_text(rng, 30)]), " ".join(random_text(rng, 90))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(6)
+    found = {row.doc_id: tuple(row.repeats) for row in without_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_kept(texts, 35)
+    for row in repeated_windows(docs).collect():
+        assert sum(map(len, row.places or [])) <= 4 * len(copied)
+
+
 def test_repeats_of_odd_rows(odd_docs, no_docs):
     rows = without_repeats(odd_docs, 5).orderBy("doc_id").collect()
     assert [tuple(row.repeats) for row in rows] == brute_kept([row.text for row in rows], 5)
