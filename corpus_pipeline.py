@@ -32,10 +32,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar_documents(docs)
-    copies = written(groups.where("doc_id <> component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(broadcast_if_small(copies, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one of its rows.
+
+    A document is an id with a text: a row delivered twice stays once, and different
+    texts under one id are judged each on its own.
+    """
+    keyed = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    groups = similar_documents(keyed, id_col="_document")
+    rows = groups.groupBy("_document").agg(F.count("*").alias("n"), F.min("component_id").alias("kept"))
+    marked = written(rows.select("_document", "n", (F.col("kept") != F.col("_document")).alias("_is_copy"))
+                     .where("_is_copy or n > 1").drop("n"), "pipeline-copies")
+    # Only rows that were delivered more than once are shuffled.
+    found = keyed.join(broadcast_if_small(marked, F.lit(32)), "_document", "left")
+    once = found.where("_is_copy is null").select(docs.columns)
+    return once.unionAll(found.where("not _is_copy").dropDuplicates(["_document"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
