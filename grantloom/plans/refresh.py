@@ -1,15 +1,19 @@
 """Merge newly landed export years into the graph instead of rebuilding it.
 
-State kept under one folder:
+State kept under one folder: each application of a year writes a new folder with
 
-* ``mentions``: vocabulary mentions of the texts each year brought, by year,
-  written with dynamic partition overwrite so that reapplying a year replaces
-  that year only (only a year's new titles and abstracts are annotated);
-* ``link_edges``: the edges each year created: its new links fanned out to
+* ``mentions``: vocabulary mentions of the texts the year brought (only a year's
+  new titles and abstracts are annotated);
+* ``link_edges``: the edges the year created: its new links fanned out to
   every application landed so far, plus earlier links fanned out to the
   year's new applications (and snapshot patents and trials to them);
-* ``graph``: nodes (upserted by id) and flagged edges;
-* ``applied``: the years applied, so a stopped run resumes after the last one.
+* ``build`` and ``nodes``: flagged edges, and nodes upserted by id;
+
+and the log ``applied`` names that folder and a digest of all rows the year's
+graph depends on: the export rows up to the year, and the snapshots and
+vocabulary.  A year whose digest is in the log is done, so a stopped run resumes
+after the last one.  Rows that land late change the digests of their year and of
+all later ones, and these are applied again.
 
 The rows landed by year Y are the export tables' rows with export_year up to
 Y.  After every year is applied the nodes and kept edges equal a full build
@@ -18,6 +22,9 @@ over all the data; applying a year again changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +38,9 @@ from grantloom.session import work_dir
 from grantloom.tables import Tables
 
 NODE_SCHEMA = "id string, label string, properties map<string,string>"
-MENTION_SCHEMA = ("application_id bigint, field string, line_no bigint, token_start int, token_count int, "
-                  "term string, export_year int")
+MENTION_SCHEMA = "application_id bigint, field string, line_no bigint, token_start int, token_count int, term string"
+YEARLY_TABLES = ("grant_projects", "grant_abstracts", "publication_links")
+SHARED_TABLES = ("patent_snapshots", "trial_snapshots", "vocab_terms", "stop_words", "curie_prefixes")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -42,25 +50,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-APPLIED_SCHEMA = "year int, nodes string, edges string"
+APPLIED_SCHEMA = "year int, digest string, folder string, nodes string, edges string"
 
 
 def applied_years(spark: SparkSession, state: str) -> DataFrame | None:
-    """The applied-years log: (year, nodes folder, edges folder) per year."""
+    """The applied-years log: (year, digest, folder, nodes folder, edges folder) per application."""
     if not _exists(spark, f"{state}/applied"):
         return None
     return spark.read.schema(APPLIED_SCHEMA).parquet(f"{state}/applied")
 
 
-def _write_year(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_year").parquet(path)
-
-
-def apply_year(spark: SparkSession, t: Tables, state: str, year: int, entries: DataFrame, lengths: list[int],
-               patents: DataFrame, trials: DataFrame, current_nodes: str | None) -> tuple[str, str]:
-    """Merge one export year into the graph; returns the new node and edge
-    folders.  The rows landed so far are the exports of this and earlier
-    years."""
+def year_digests(t: Tables) -> dict[int, str]:
+    """For each export year a digest of all rows that its graph depends on."""
+
+    def hashed(name: str) -> DataFrame:
+        table = getattr(t, name)
+        year = F.col("export_year").cast("int") if name in YEARLY_TABLES else F.lit(None).cast("int")
+        # The hash skips nulls, so which columns are null is hashed as well.
+        row = F.xxhash64(*table.columns, *(F.col(c).isNull() for c in table.columns))
+        return table.select(F.lit(name).alias("name"), year.alias("year"), row.cast("decimal(20,0)").alias("row"))
+
+    parts = (reduce(DataFrame.unionAll, map(hashed, YEARLY_TABLES + SHARED_TABLES))
+             .groupBy("name", "year").agg(F.count("*").alias("n"), F.sum("row").alias("total")).collect())
+    parts.sort(key=lambda r: (r.year is not None, r.year or 0, r.name))
+    digest, by_year = hashlib.sha256(), {}
+    for r in parts:
+        digest.update(f"{r.name} {r.year} {r.n} {r.total}\n".encode())
+        if r.year is not None:
+            by_year[r.year] = digest.hexdigest()
+    return by_year
+
+
+def apply_year(spark: SparkSession, t: Tables, folder: str, earlier: list[str], year: int, entries: DataFrame,
+               lengths: list[int], patents: DataFrame, trials: DataFrame, current_nodes: str | None) -> tuple[str, str]:
+    """Merge one export year into the graph, writing to the new ``folder``;
+    returns the new node and edge folders.  The rows landed so far are the
+    exports of this and earlier years, whose folders are ``earlier``."""
     projects = t.grant_projects.where(F.col("export_year") <= year)
     abstracts = t.grant_abstracts.where(F.col("export_year") <= year)
     links = t.publication_links.where(F.col("export_year") <= year)
@@ -68,27 +93,27 @@ def apply_year(spark: SparkSession, t: Tables, state: str, year: int, entries: D
     new_projects = projects.where(F.col("export_year") == year)
     new_texts = A.annotation_texts(new_projects, abstracts.where(F.col("export_year") == year))
     found = A.find_mentions(new_texts, ["application_id", "field", "line_no"], "text", entries, lengths)
-    _write_year(found.withColumn("export_year", F.lit(year)), f"{state}/mentions")
+    found.write.parquet(f"{folder}/mentions")
 
     new_links = links.where(F.col("export_year") == year)
     old_links = links.where(F.col("export_year") < year)
     created = L.union_edges(
         L.link_edges(patents.limit(0), trials.limit(0), new_links, projects, latest=True),
         L.link_edges(patents, trials, old_links, new_projects, latest=True))
-    _write_year(created.withColumn("export_year", F.lit(year)), f"{state}/link_edges")
+    created.write.parquet(f"{folder}/link_edges")
 
     titled = projects.where(is_usable("project_title")).select("application_id").distinct()
-    mentions = (spark.read.schema(MENTION_SCHEMA).parquet(f"{state}/mentions")
-                .where(F.col("export_year") <= year)
-                .join(titled, "application_id", "left_semi").drop("export_year").distinct())
-    link_edges = (spark.read.schema("src string, dst string, type string, export_year int")
-                  .parquet(f"{state}/link_edges").where(F.col("export_year") <= year).select("src", "dst", "type"))
+    folders = [*earlier, folder]
+    mentions = (spark.read.schema(MENTION_SCHEMA).parquet(*(f"{f}/mentions" for f in folders))
+                .join(titled, "application_id", "left_semi").distinct())
+    link_edges = (spark.read.schema("src string, dst string, type string")
+                  .parquet(*(f"{f}/link_edges" for f in folders)))
     view = SimpleNamespace(grant_projects=projects, grant_abstracts=abstracts, publication_links=links,
                            patent_snapshots=patents, trial_snapshots=trials,
                            vocab_terms=t.vocab_terms, curie_prefixes=t.curie_prefixes)
-    staged = f"{state}/build-{year}"
+    staged = f"{folder}/build"
     assemble_graph(spark, view, mentions, staged, link_edges, report_null_ids=False)
-    nodes = upsert_nodes(spark, current_nodes, f"{staged}/nodes", f"{state}/nodes-{year}")
+    nodes = upsert_nodes(spark, current_nodes, f"{staged}/nodes", f"{folder}/nodes")
     return nodes, f"{staged}/edges"
 
 
@@ -104,25 +129,27 @@ def upsert_nodes(spark: SparkSession, current: str | None, changes: str, out: st
 
 
 def refresh_graph(spark: SparkSession, base_dir: str, state: str) -> tuple[DataFrame, DataFrame]:
-    """Apply every landed export year not yet applied, in ascending order;
-    return the graph (nodes, kept edges)."""
+    """Apply every landed export year not yet applied to the rows there are now,
+    in ascending order; return the graph (nodes, kept edges)."""
     t = Tables(spark, base_dir)
-    years = sorted(r[0] for r in t.grant_projects.select("export_year")
-                   .union(t.grant_abstracts.select("export_year"))
-                   .union(t.publication_links.select("export_year")).distinct().collect())
+    digests = year_digests(t)
     log = applied_years(spark, state)
-    done = {r.year: r for r in log.collect()} if log is not None else {}
-    todo = [y for y in years if y not in done]
-    current = done[max(done)] if done else None
-    nodes, edges = (current.nodes, current.edges) if current else (None, None)
+    logged = {(r.year, r.digest): r for r in log.collect()} if log is not None else {}
+    done = [logged[y, digests[y]] for y in sorted(digests) if (y, digests[y]) in logged]
+    todo = sorted(set(digests) - {r.year for r in done})
+    # A year builds on all earlier ones, so what is done comes before what is not.
+    nodes, edges = (done[-1].nodes, done[-1].edges) if done else (None, None)
+    folders = [r.folder for r in done]
     if todo:
         check_unique_applications(t.grant_projects, state)
         entries = A.vocabulary_entries(t.vocab_terms, t.stop_words)
         lengths = A.entry_lengths(entries)
         patents, trials = L.latest_snapshot(t.patent_snapshots), L.latest_snapshot(t.trial_snapshots)
         for year in todo:
-            nodes, edges = apply_year(spark, t, state, year, entries, lengths, patents, trials, nodes)
-            (spark.createDataFrame([(year, nodes, edges)], APPLIED_SCHEMA)
+            folder = f"{state}/year-{year}-{uuid.uuid4().hex[:12]}"
+            nodes, edges = apply_year(spark, t, folder, folders, year, entries, lengths, patents, trials, nodes)
+            folders.append(folder)
+            (spark.createDataFrame([(year, digests[year], folder, nodes, edges)], APPLIED_SCHEMA)
              .write.mode("append").parquet(f"{state}/applied"))
     kept = (spark.read.schema(EDGE_FILE_SCHEMA).parquet(edges).where(F.col("kept"))
             .select("src", "dst", "type"))

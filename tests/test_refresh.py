@@ -65,3 +65,20 @@ def test_refresh_equals_full_build(spark, tmp_path):
     assert _nodes(again_nodes) == _nodes(nodes)
     assert again_edges.count() == edges.count()
     assert applied_years(spark, state).count() == 3
+
+
+def test_rows_that_land_late_are_applied(spark, tmp_path):
+    base, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _tables(spark, base)
+    before = refresh_graph(spark, base, state)[1].count()
+    # Made-up late rows of a year already applied: a link, and an abstract.
+    spark.createDataFrame([(13, "R01A", 2021)], "pmid bigint, project_number string, export_year int").write.mode(
+        "append").parquet(f"{base}/publication_links.parquet")
+    spark.createDataFrame([(3, "a late bolt", 2021, 9)], "application_id bigint, abstract_text string, export_year int, "
+                          "line_no bigint").write.mode("append").parquet(f"{base}/grant_abstracts.parquet")
+    nodes, edges = refresh_graph(spark, base, state)
+    full = plan.read_built_graph(spark, plan.build_graph_tables(spark, base, str(tmp_path / "full")))
+    assert _nodes(nodes) == _nodes(full.nodes)
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, full.edges.collect()))
+    assert edges.count() > before
+    assert sorted(r.year for r in applied_years(spark, state).collect()) == [2020, 2021, 2021, 2022, 2022]
