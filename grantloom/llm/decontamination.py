@@ -1,12 +1,10 @@
-"""Benchmark passages in documents: SimHash windows, then exact similarity.
+"""Benchmark passages in documents, by exact similarity of windows.
 
 A document is compared with every benchmark item through windows as long as the
-item.  Window and item fingerprints are 64-bit SimHashes of their words, weighted
-by length.  The fingerprint is cut into ``RADIUS + 1`` blocks: two fingerprints
-within the radius agree on at least one block, so looking up each block finds all
-of them.  A candidate counts as a leak if the window holds at least 0.8 of the
-item's five-word shingles, weighted by their length in bytes.  Windows without any
-shingle of an item of their length cannot reach that and are not fingerprinted.
+item.  An item is found if a window holds at least 0.8 of the item's five-word
+shingles, weighted by their length in bytes.  No window can hold more of an item than
+the whole document does, so windows are compared only for items of which the document
+holds that much; this leaves out no match.
 
 A-Z count as lower case.  Odd rows: null and empty texts and items match nothing;
 an item of fewer than five words matches only a document of just these words;
@@ -25,27 +23,9 @@ from pyspark.sql import functions as F
 from grantloom.llm.words import Words, split_words, text_shingles, text_slices
 
 SHINGLE_WORDS = 5
-RADIUS = 12
 # Items sent to the tasks at a time; a larger benchmark takes several passes.
 BLOCK_ITEMS = 20_000
 
-_BITS = np.arange(64, dtype=np.uint64)
-_BLOCKS = [(int(part[0]), len(part)) for part in np.array_split(np.arange(64), RADIUS + 1)]
-
-
-def simhash(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """SimHash of each run of words ``begin[i]:end[i]``."""
-    if not len(begin):
-        return np.empty(0, np.uint64)
-    low, high = int(begin.min()), int(end.max())
-    weight = (words.ends[low:high] - words.starts[low:high]).astype(np.int32)
-    result = np.zeros(len(begin), np.uint64)
-    for bit in _BITS:
-        sign = ((words.hashes[low:high] >> bit) & np.uint64(1)).astype(np.int32) * 2 - 1
-        total = np.concatenate(([0], np.cumsum(sign * weight, dtype=np.int64)))
-        result |= (total[end - low] > total[begin - low]).astype(np.uint64) << bit
-    return result
-
 
 def _shingle_weights(words: Words, first: np.ndarray) -> np.ndarray:
     """Length in bytes of each shingle, in the order of ``text_shingles``."""
@@ -55,7 +35,7 @@ def _shingle_weights(words: Words, first: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Fingerprints, blocks and shingles of one part of the benchmark."""
+    """Shingles of one part of the benchmark, by item and over all items."""
 
     def __init__(self, ids: list, texts: pa.Array):
         words = split_words(texts, lower=True)
@@ -63,58 +43,45 @@ class ItemIndex:
         weights = _shingle_weights(words, first)
         self.ids = ids
         self.size = words.counts
-        self.fingerprint = simhash(words, words.first[:-1], words.first[1:])
         self.shingles, self.weights = [], []
         for begin, end in zip(first[:-1], first[1:]):
             distinct, at = np.unique(shingles[begin:end], return_index=True)
             self.shingles.append(distinct)
             self.weights.append(weights[begin:end][at])
-        # Window lengths worth trying around each known shingle.
-        sized = np.unique(np.stack([shingles, np.repeat(self.size, np.diff(first)).astype(np.uint64)], 1), axis=0)
-        self.known, self.lengths = sized[:, 0], sized[:, 1].astype(np.int64)
-        usable = np.flatnonzero(self.size > 0)
-        self.blocks = []
-        for shift, width in _BLOCKS:
-            values = self._block(self.fingerprint[usable], shift, width)
-            order = np.argsort(values, kind="stable")
-            self.blocks.append((shift, width, values[order], usable[order]))
-
-    @staticmethod
-    def _block(fingerprints: np.ndarray, shift: int, width: int) -> np.ndarray:
-        return (fingerprints >> np.uint64(shift)) & np.uint64((1 << width) - 1)
-
-    def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (window, item) whose fingerprints differ in at most ``RADIUS`` bits."""
-        pairs = [np.empty(0, np.int64)]
-        for shift, width, values, items in self.blocks:
-            wanted = self._block(fingerprints, shift, width)
-            low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, side="right")
-            window = np.repeat(np.arange(len(wanted)), high - low)
-            place = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - high, high - low)
-            item = items[place]
-            close = np.bitwise_count(fingerprints[window] ^ self.fingerprint[item]) <= RADIUS
-            pairs.append(window[close] * len(self.ids) + item[close])
-        found = np.unique(np.concatenate(pairs))
-        return found // len(self.ids), found % len(self.ids)
-
-    def windows(self, words: Words, shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Text and first word of every window worth a fingerprint, with its length."""
-        low = np.searchsorted(self.known, shingles)
-        spots = np.flatnonzero(self.known[np.minimum(low, len(self.known) - 1)] == shingles)
-        high = np.searchsorted(self.known, shingles[spots], side="right")
-        low = low[spots]
-        text = np.searchsorted(first, spots, side="right") - 1
-        word = spots - first[text] + words.first[text]
-        repeats = high - low
-        length = self.lengths[np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - high, repeats)]
-        text, word = np.repeat(text, repeats), np.repeat(word, repeats)
-        # Every start from which a window of this length covers the shingle.
-        starts = np.maximum(length - SHINGLE_WORDS, 0) + 1
-        start = np.repeat(word, starts) - (np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts))
-        text, length = np.repeat(text, starts), np.repeat(length, starts)
-        start = np.clip(start, words.first[text], np.maximum(words.first[text + 1] - length, words.first[text]))
-        windows = np.unique(np.stack([start, np.minimum(start + length, words.first[text + 1])], 1), axis=0)
-        return windows[:, 0], windows[:, 1]
+        self.total = np.array([w.sum() for w in self.weights], np.int64)
+        # The items that hold each known shingle are entries begin:end of holder.
+        held = np.concatenate([np.empty(0, np.uint64), *self.shingles])
+        order = np.argsort(held, kind="stable")
+        self.known, self.begin, count = np.unique(held[order], return_index=True, return_counts=True)
+        self.end = self.begin + count
+        self.holder = np.repeat(np.arange(len(ids)), [len(s) for s in self.shingles])[order]
+        self.held_weight = np.concatenate([np.empty(0, np.int64), *self.weights])[order]
+
+    def candidates(self, known: np.ndarray, similarity: float) -> np.ndarray:
+        """Items of which a text with these known shingles holds enough, wherever they stand."""
+        known = np.unique(known)
+        count = self.end[known] - self.begin[known]
+        entry = np.arange(count.sum()) + np.repeat(self.begin[known] - np.cumsum(count) + count, count)
+        shared = np.bincount(self.holder[entry], self.held_weight[entry], minlength=len(self.ids))
+        return np.flatnonzero((shared > 0) & (shared / np.maximum(self.total, 1) >= similarity))
+
+    def best_window(self, shingles: np.ndarray, item: int) -> tuple[int, float]:
+        """First shingle and similarity of the text's best window as long as the item."""
+        length = max(int(self.size[item]) - SHINGLE_WORDS + 1, 1)
+        at = np.minimum(np.searchsorted(self.shingles[item], shingles), len(self.shingles[item]) - 1)
+        place = np.flatnonzero(self.shingles[item][at] == shingles)
+        at = at[place]
+        # A shingle counts once a window: where it stands first in it.
+        before = np.full(len(place), -1)
+        order = np.argsort(at, kind="stable")
+        again = at[order][1:] == at[order][:-1]
+        before[order[1:][again]] = place[order[:-1][again]]
+        change = np.zeros(len(shingles) + 1, np.int64)
+        np.add.at(change, np.maximum(before, place - length) + 1, self.weights[item][at])
+        np.add.at(change, place + 1, -self.weights[item][at])
+        shared = np.cumsum(change)[:max(len(shingles) - length, 0) + 1]
+        start = int(np.argmax(shared))
+        return start, float(shared[start] / self.total[item])
 
     def leaks(self, texts: pa.Array, similarity: float) -> list[tuple[int, int, int, int, float]]:
         """``(row, item, first word, words, similarity)``, the best window per text and item."""
@@ -122,18 +89,17 @@ class ItemIndex:
         shingles, first = text_shingles(words, SHINGLE_WORDS)
         if not len(self.known) or not len(shingles):
             return []
-        begin, end = self.windows(words, shingles, first)
-        best: dict[tuple[int, int], tuple[int, int, float]] = {}
-        for window, item in zip(*self.near(simhash(words, begin, end))):
-            text = int(np.searchsorted(words.first, begin[window], side="right")) - 1
-            offset = first[text] - words.first[text]
-            low = begin[window] + offset
-            high = max(min(end[window] + offset - SHINGLE_WORDS + 1, first[text + 1]), low + 1)
-            shared = np.isin(self.shingles[item], shingles[low:high])
-            score = float(self.weights[item][shared].sum() / self.weights[item].sum())
-            if score >= similarity and score > best.get((text, item), (0, 0, 0.0))[2]:
-                best[text, item] = (int(begin[window] - words.first[text]), int(end[window] - begin[window]), score)
-        return [(text, int(item), *found) for (text, item), found in best.items()]
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        spots = np.flatnonzero(self.known[at] == shingles)
+        cuts = np.searchsorted(spots, first)
+        found = []
+        for text in np.flatnonzero(np.diff(cuts)).tolist():
+            for item in self.candidates(at[spots[cuts[text]:cuts[text + 1]]], similarity).tolist():
+                start, score = self.best_window(shingles[first[text]:first[text + 1]], item)
+                if score >= similarity:
+                    length = min(int(self.size[item]), int(words.counts[text]) - start)
+                    found.append((text, item, start, length, score))
+        return found
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",

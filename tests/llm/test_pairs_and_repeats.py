@@ -140,6 +140,29 @@ def test_repeats_of_odd_rows(odd_docs, no_docs):
     assert rows[0].text_key == "k" and without_repeats(no_docs).count() == 0
 
 
+def test_shortened_and_edited_items_are_found(spark):
+    rng = random.Random(3)
+
+    def weight(words):
+        return sum(len(" ".join(words[i:i + 5])) for i in range(len(words) - 4))
+
+    items = [[f"{'x' * rng.randrange(12)}{rng.random()}"[:rng.randrange(5, 20)] + f"n{i}" for i in range(rng.randrange(30, 70))]
+             for _ in range(200)]
+    texts = []
+    for number, item in enumerate(items):
+        if number % 4:  # cut short as far as the similarity allows
+            kept = next(n for n in range(len(item)) if weight(item[:n]) >= 0.8 * weight(item))
+            part = item[:kept]
+        else:
+            part = [*item[:15], "edited", *item[16:]]
+        texts.append(" ".join([*random_text(rng, 50), *part, *random_text(rng, 80)]))
+    shared = [weight(item[:15]) + weight(item[16:]) >= 0.8 * weight(item) for item in items]
+    expected = {i for i in range(len(items)) if i % 4 or shared[i]}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {(row.doc_id, row.item_id) for row in benchmark_leaks(docs, benchmark).collect()} == {(i, i) for i in expected}
+
+
 def test_leaks_are_found_and_others_left_alone(spark, odd_docs, no_docs):
     rng = random.Random(8)
     items = [" ".join(random_text(rng, n)) for n in (5, 12, 25, 40, 60)]
