@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.llm import code_length, decontamination, id_files, packing, prefix_counts, quality, repeats, similarity_join
+from grantloom.llm import (
+    code_length, decontamination, id_files, odd_sketches, packing, prefix_counts, quality, repeats, similarity_join,
+)
 from grantloom.session import work_dir
 from grantloom.tables import read_table
 
@@ -43,6 +45,11 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_join.similar_documents(read_table(spark, sf_dir, "documents"))
 
 
+def kept_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents stay when one of each group of near copies is kept."""
+    return odd_sketches.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, and where."""
     return decontamination.benchmark_leaks(read_table(spark, sf_dir, "documents"),
