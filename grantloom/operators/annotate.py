@@ -23,6 +23,8 @@ to resolve overlaps; text bodies are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,16 +100,16 @@ def find_mentions(texts: DataFrame, keys: list[str], text_col: str, entries: Dat
     return resolve_overlaps(candidates, keys)
 
 
-def annotation_texts(projects: DataFrame, abstracts: DataFrame) -> DataFrame:
-    """The texts to annotate, ``(application_id, field, line_no, text)``:
-    usable titles, and abstracts that pass the gate.  Abstracts are not yet
-    restricted to titled projects; that happens on the (small) mentions."""
+def annotation_texts(projects: DataFrame, abstracts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The texts to annotate, ``(application_id, field, line_no, text)`` and the
+    columns ``keep``: usable titles, and abstracts that pass the gate.  Abstracts are
+    not yet restricted to titled projects; that happens on the (small) mentions."""
     titles = (projects.where(is_usable("project_title"))
               .select("application_id", F.lit("title").alias("field"),
-                      F.lit(None).cast("long").alias("line_no"), F.col("project_title").alias("text")))
+                      F.lit(None).cast("long").alias("line_no"), F.col("project_title").alias("text"), *keep))
     texts = (abstracts.where(annotatable("abstract_text"))
              .select("application_id", F.lit("abstract").alias("field"), "line_no",
-                     F.col("abstract_text").alias("text")))
+                     F.col("abstract_text").alias("text"), *keep))
     return titles.unionByName(texts)
 
 

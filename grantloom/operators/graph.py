@@ -8,6 +8,7 @@ edges whose source and target are both graph nodes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,12 +40,17 @@ class Graph:
     edges: DataFrame   # src, dst, type
 
 
+def project_attributes(projects: DataFrame) -> list[Column]:
+    """The 13 node attributes, from the columns of ``projects``."""
+    types = dict(projects.dtypes)
+    return [(null_if_token(source) if types[source] == "string" else F.col(source)).alias(name)
+            for name, source in PROJECT_PROPERTIES]
+
+
 def project_nodes(application_ids: DataFrame, projects: DataFrame) -> DataFrame:
     """One node per distinct application id, with the 13 attributes of the
     project row when the application is known (NULL otherwise)."""
-    attrs = projects.select("application_id", *[
-        (null_if_token(src) if dict(projects.dtypes)[src] == "string" else F.col(src)).alias(prop)
-        for prop, src in PROJECT_PROPERTIES])
+    attrs = projects.select("application_id", *project_attributes(projects))
     ids = application_ids.select("application_id").distinct()
     return (ids.join(attrs, "application_id", "left")
             .select(node_id("project", "application_id").alias("id"),
@@ -68,8 +74,8 @@ def _order(file_label: str, a: Column | None = None, b: Column | None = None, c:
 
 def node_table(project: DataFrame | None = None, entity: DataFrame | None = None,
                patent: DataFrame | None = None, trial: DataFrame | None = None,
-               publication: DataFrame | None = None) -> DataFrame:
-    """Combine node tables into ``(id, label, properties, ord)``.
+               publication: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Combine node tables into ``(id, label, properties, ord)`` and the columns ``keep``.
 
     ``ord`` is the import order (dataset, then position in it) used to pick
     one node per id.  Inputs: project nodes as from ``project_nodes``; entity
@@ -82,22 +88,22 @@ def node_table(project: DataFrame | None = None, entity: DataFrame | None = None
         parts.append(entity.select("id", F.lit(NODE_LABELS["entity"]).alias("label"),
                                    _props(("name", F.col("name"))).alias("properties"),
                                    _order("BioEntity", F.col("first_ord.application_id"),
-                                          F.col("first_ord.pos"), F.col("raw_curie")).alias("ord")))
+                                          F.col("first_ord.pos"), F.col("raw_curie")).alias("ord"), *keep))
     if project is not None:
         parts.append(project.select("id", F.lit(NODE_LABELS["project"]).alias("label"),
                                     _props(*[(p, F.col(p)) for p, _ in PROJECT_PROPERTIES]).alias("properties"),
-                                    _order("ResearchProject").alias("ord")))
+                                    _order("ResearchProject").alias("ord"), *keep))
     if patent is not None:
         parts.append(patent.select("id", F.lit(NODE_LABELS["patent"]).alias("label"),
                                    _props(("name", F.col("name"))).alias("properties"),
-                                   _order("Patent", F.col("line_no")).alias("ord")))
+                                   _order("Patent", F.col("line_no")).alias("ord"), *keep))
     if trial is not None:
         parts.append(trial.select("id", F.lit(NODE_LABELS["trial"]).alias("label"),
                                   _props(("study", F.col("study"))).alias("properties"),
-                                  _order("ClinicalTrial", F.col("line_no")).alias("ord")))
+                                  _order("ClinicalTrial", F.col("line_no")).alias("ord"), *keep))
     if publication is not None:
         parts.append(publication.select("id", F.lit(NODE_LABELS["publication"]).alias("label"),
-                                        _props().alias("properties"), _order("Publication").alias("ord")))
+                                        _props().alias("properties"), _order("Publication").alias("ord"), *keep))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,6 +11,7 @@ application.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -84,16 +85,16 @@ def publication_edges(links: DataFrame, projects: DataFrame) -> DataFrame:
     return _edges(fan_out(publication_links(links), projects), "publication", "pmid")
 
 
-def all_links(latest_patents: DataFrame, latest_trials: DataFrame, links: DataFrame) -> DataFrame:
-    """Every link row as (kind, core, key string): one narrow table that is
-    joined to the projects once instead of three times.  Takes the rows of
-    the latest patent and trial snapshots."""
-    return (patent_links(latest_patents).select(F.lit("patent").alias("kind"), "core",
-                                         F.col("patent_id").alias("key"))
-            .unionByName(trial_links(latest_trials).select(F.lit("trial").alias("kind"), "core",
-                                                    F.col("trial_id").alias("key")))
-            .unionByName(publication_links(links).select(F.lit("publication").alias("kind"), "core",
-                                                         F.col("pmid").cast("string").alias("key"))))
+def all_links(latest_patents: DataFrame, latest_trials: DataFrame, links: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every link row as (kind, core, key string) and the columns ``keep``: one
+    narrow table that is joined to the projects once instead of three times.
+    Takes the rows of the latest patent and trial snapshots."""
+    def rows(table: DataFrame, kind: str, core: str, key: str) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), null_if_token(core).alias("core"),
+                            F.col(key).cast("string").alias("key"), *keep)
+    return (rows(latest_patents, "patent", "project_id", "patent_id")
+            .unionByName(rows(latest_trials, "trial", "core_project_number", "trial_id"))
+            .unionByName(rows(links, "publication", "project_number", "pmid")))
 
 
 def link_edges(patents: DataFrame, trials: DataFrame, links: DataFrame, projects: DataFrame,
@@ -103,7 +104,11 @@ def link_edges(patents: DataFrame, trials: DataFrame, links: DataFrame, projects
     of their latest snapshots."""
     if not latest:
         patents, trials = latest_snapshot(patents), latest_snapshot(trials)
-    joined = fan_out(all_links(patents, trials, links), projects)
+    return joined_link_edges(fan_out(all_links(patents, trials, links), projects))
+
+
+def joined_link_edges(joined: DataFrame) -> DataFrame:
+    """Edges of link rows of any kind, ``(kind, key, application_id)``."""
     prefix = (F.when(F.col("kind") == "patent", F.lit("google.patent:US"))
               .when(F.col("kind") == "trial", F.lit("clinicaltrials:"))
               .otherwise(F.lit("pubmed:")))

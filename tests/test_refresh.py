@@ -1,8 +1,10 @@
 """Year-by-year refresh equals the full build, and reapplying is a no-op."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantloom.plans import graph as plan
+from grantloom.plans import refresh
 from grantloom.plans.refresh import applied_years, refresh_graph
 
 PROJECT_COLS = ("application_id bigint, activity string, administering_ic string, application_type string, "
@@ -60,11 +62,46 @@ def test_refresh_equals_full_build(spark, tmp_path):
     full = plan.read_built_graph(spark, plan.build_graph_tables(spark, base, str(tmp_path / "full")))
     assert _nodes(nodes) == _nodes(full.nodes)
     assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, full.edges.collect()))
-    assert sorted(r.year for r in applied_years(spark, state).collect()) == [2020, 2021, 2022]
+    assert [a.year for a in applied_years(spark, state)] == [2020, 2021, 2022]
     again_nodes, again_edges = refresh_graph(spark, base, state)
     assert _nodes(again_nodes) == _nodes(nodes)
     assert again_edges.count() == edges.count()
-    assert applied_years(spark, state).count() == 3
+    assert len(applied_years(spark, state)) == 3
+
+
+def test_a_year_writes_only_what_it_changes(spark, tmp_path):
+    base, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _tables(spark, base)
+    refresh_graph(spark, base, state)
+    changes = {a.year: spark.read.parquet(a.changes) for a in applied_years(spark, state)}
+    records = {year: sorted(r.application_id for r in df.where("kind = 'record'").collect()) for year, df in changes.items()}
+    assert records == {2020: [1, 2], 2021: [2, 4], 2022: [3, 4]}
+    nodes = {r.id for r in changes[2022].where("kind = 'node'").collect()}
+    assert nodes == {"nihreporter.project:3", "pubmed:11"}
+    # Earlier links of the core that application 3 joins, and the link that landed with it.
+    links = sorted((r.src[-1], r.dst) for r in changes[2022].where("kind = 'link'").collect())
+    assert links == [("1", "pubmed:11"), ("3", "google.patent:US1"), ("3", "pubmed:11"), ("3", "pubmed:11")]
+
+
+def test_a_stopped_run_resumes_after_the_last_year_done(spark, tmp_path, monkeypatch):
+    base, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _tables(spark, base)
+    apply = refresh.year_changes
+
+    def stop_at_2022(landed, texts, year):
+        if year == 2022:
+            raise InterruptedError
+        return apply(landed, texts, year)
+
+    monkeypatch.setattr(refresh, "year_changes", stop_at_2022)
+    with pytest.raises(InterruptedError):
+        refresh_graph(spark, base, state)
+    applied = []
+    monkeypatch.setattr(refresh, "year_changes", lambda landed, texts, year: applied.append(year) or apply(landed, texts, year))
+    nodes, edges = refresh_graph(spark, base, state)
+    assert applied == [2022]
+    full = plan.read_built_graph(spark, plan.build_graph_tables(spark, base, str(tmp_path / "full")))
+    assert _nodes(nodes) == _nodes(full.nodes) and edges.count() == full.edges.count()
 
 
 def test_rows_that_land_late_are_applied(spark, tmp_path):
@@ -81,4 +118,4 @@ def test_rows_that_land_late_are_applied(spark, tmp_path):
     assert _nodes(nodes) == _nodes(full.nodes)
     assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, full.edges.collect()))
     assert edges.count() > before
-    assert sorted(r.year for r in applied_years(spark, state).collect()) == [2020, 2021, 2021, 2022, 2022]
+    assert [a.year for a in applied_years(spark, state)] == [2020, 2021, 2021, 2022, 2022]
