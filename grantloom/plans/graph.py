@@ -226,8 +226,11 @@ def build_graph_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Annotate, link and assemble the graph from the raw tables; write it
     under ``out_dir`` (see ``assemble_graph``).  Fails first, naming them, if
     application ids repeat."""
-    out = (out_dir or work_dir(spark, "graph")).rstrip("/")
-    t = Tables(spark, base_dir)
+    return write_graph(spark, Tables(spark, base_dir), (out_dir or work_dir(spark, "graph")).rstrip("/"))
+
+
+def write_graph(spark: SparkSession, t, out: str) -> str:
+    """``build_graph_tables`` of the tables that ``t`` has as attributes."""
     check_unique_applications(t.grant_projects, out)
     A.annotate_text(t.grant_projects, t.grant_abstracts, t.vocab_terms, t.stop_words) \
         .write.mode("overwrite").parquet(f"{out}/mentions")

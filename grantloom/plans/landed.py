@@ -1,21 +1,30 @@
-"""Ingest straight from a landing folder of delivered files.
+"""From a landing folder of delivered files to staged tables and the graph.
 
 List the folder (file metadata only), classify the files by name, read every
 yearly zip of each kind (first member, Latin-1, bound by header), read the
 latest patent and trial snapshot CSVs strictly, and write the typed staging
-tables.  This is the entry point when the exports arrive as files rather
-than as tables.
+tables.  ``build_landed_graph`` goes on to annotate, link and assemble the graph.
+This is the entry point when the exports arrive as files rather than as tables.
+
+A run writes everything under a folder of its own and publishes it as its last
+step (see ``sources.runs``), so what readers see is always one whole run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.operators.graph import Graph
+from grantloom.plans.graph import read_built_graph, write_graph
 from grantloom.plans.ingest import EmptyExport, stage
 from grantloom.sources import landing as LD
+from grantloom.sources.runs import latest_run, new_run, publish
 from grantloom.sources.snapshot_csv import read_snapshot_csv
-from grantloom.sources.zipped_csv import read_zipped_csv
+from grantloom.sources.zipped_csv import scan_zipped_csv, skipped_lines, typed_rows
 
 # Header names of each delivered file kind -> staging column and type.
 ZIP_COLUMNS = {
@@ -61,12 +70,17 @@ def stage_landing_folder(spark: SparkSession, folder: str, out_dir: str) -> dict
     out = out_dir.rstrip("/")
     staged, skipped = {}, []
     for kind, columns in ZIP_COLUMNS.items():
-        rows, bad = read_zipped_csv(spark, sorted(files[kind]), {h: t for h, (_, t) in columns.items()})
-        rows = rows.select(*[F.col(f"`{h}`").alias(c) for h, (c, _) in columns.items()],
-                           _year_of("source_path").alias("export_year"), F.col("source_row").alias("line_no"))
+        # Decoded once, for the rows and for the report of skipped lines.
+        scan_zipped_csv(spark, sorted(files[kind]), list(columns)).write.mode("overwrite").parquet(f"{out}/decoded/{kind}")
+        raw = spark.read.parquet(f"{out}/decoded/{kind}")
+        year = _year_of("source_path")
+        rows = typed_rows(raw, {h: t for h, (_, t) in columns.items()}).select(
+            *[F.col(f"`{h}`").alias(c) for h, (c, _) in columns.items()], year.alias("export_year"),
+            # Lines are numbered through all years.
+            (year.cast("bigint") * (1 << 32) + F.col("source_row")).alias("line_no"))
         stage(rows, kind).write.mode("overwrite").parquet(f"{out}/{kind}")
         staged[kind] = spark.read.parquet(f"{out}/{kind}")
-        skipped.append(bad.withColumn("kind", F.lit(kind)))
+        skipped.append(skipped_lines(raw).withColumn("kind", F.lit(kind)))
     latest = {r.kind: (r.key, r.path) for r in LD.latest_snapshots(catalog).collect()}
     for kind, columns in SNAPSHOT_COLUMNS.items():
         epoch, path = latest[kind]
@@ -76,8 +90,33 @@ def stage_landing_folder(spark: SparkSession, folder: str, out_dir: str) -> dict
                        F.lit(epoch).cast("bigint").alias("snapshot_epoch"), F.col("row_ord").alias("line_no"))
         stage(df, kind).write.mode("overwrite").parquet(f"{out}/{kind}")
         staged[kind] = spark.read.parquet(f"{out}/{kind}")
-    report = skipped[0]
-    for s in skipped[1:]:
-        report = report.unionByName(s)
-    staged["skipped_lines"] = report
+    reduce(DataFrame.unionByName, skipped).write.mode("overwrite").parquet(f"{out}/skipped_lines")
+    staged["skipped_lines"] = spark.read.parquet(f"{out}/skipped_lines")
     return staged
+
+
+def build_landed_graph(spark: SparkSession, folder: str, vocab_terms: DataFrame, stop_words: DataFrame,
+                       curie_prefixes: DataFrame, out_dir: str) -> str:
+    """Build the graph from the files in ``folder`` and publish it in ``out_dir``; returns the run's folder.
+
+    The run holds ``staged`` (the staged tables and ``skipped_lines``) and ``graph`` (``records``,
+    ``nodes``, ``edges`` with a ``kept`` flag, ``null_id_nodes``).  A kind without files and repeated
+    application ids fail the run, and what was published before stays.
+    """
+    run = new_run(out_dir)
+    staged = stage_landing_folder(spark, folder, f"{run}/staged")
+    tables = SimpleNamespace(
+        grant_projects=staged["projects"], grant_abstracts=staged["abstracts"], publication_links=staged["publinks"],
+        patent_snapshots=staged["patents"], trial_snapshots=staged["trials"],
+        vocab_terms=vocab_terms, stop_words=stop_words, curie_prefixes=curie_prefixes)
+    write_graph(spark, tables, f"{run}/graph")
+    publish(spark, run)
+    return run
+
+
+def landed_graph(spark: SparkSession, out_dir: str) -> Graph:
+    """The graph that the latest complete run published in ``out_dir``."""
+    run = latest_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no graph has been published in {out_dir}")
+    return read_built_graph(spark, f"{run}/graph")

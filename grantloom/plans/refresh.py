@@ -38,6 +38,7 @@ from grantloom.operators import graph as G
 from grantloom.operators import links as L
 from grantloom.plans.graph import check_unique_applications
 from grantloom.session import work_dir
+from grantloom.sources.runs import folders_with
 from grantloom.tables import Tables
 
 YEARLY_TABLES = ("grant_projects", "grant_abstracts", "publication_links")
@@ -62,9 +63,7 @@ class AppliedYear:
 
 def applied_years(spark: SparkSession, state: str) -> list[AppliedYear]:
     """Every finished application of a year, by year."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/year-*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    names = [status.getPath().getParent().getName() for status in found]
+    names = folders_with(spark, f"{state}/year-*", "_SUCCESS")
     return sorted((AppliedYear(int(year), digest, run, f"{state}/year-{year}-{digest}-{run}", f"{state}/texts-{run}")
                    for year, digest, run in (name.split("-")[1:] for name in names)), key=lambda a: (a.year, a.run))
 

@@ -5,6 +5,10 @@ and doubled quotes.  The read is strict: a line with the wrong number of
 fields or broken quoting fails the job instead of being skipped.  Each row
 gets ``row_ord``, its position in its file (the source order used when one
 id has several rows).
+
+A quote that is never closed makes everything after it one field, which the CSV
+parser accepts in the last column.  Such a file has an odd number of quote
+characters, since quotes inside a field are doubled; they are counted first.
 """
 
 from __future__ import annotations
@@ -24,12 +28,26 @@ READ_OPTIONS = {
 _POSITION_MASK = (1 << 33) - 1
 
 
+class UnbalancedQuotes(ValueError):
+    pass
+
+
+def check_quotes(spark: SparkSession, path: str) -> None:
+    """Fail, naming the files, if a quote is left open in any file at ``path``."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.regexp_count("value", F.lit('"')).alias("quotes"))
+    odd = lines.groupBy("file").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
+    files = [row.file for row in odd.orderBy("file").limit(20).collect()]
+    if files:
+        raise UnbalancedQuotes(f"a quoted field is never closed in {', '.join(files)}")
+
+
 def read_snapshot_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of the snapshot file(s) at ``path`` with ``row_ord``.
 
     ``schema`` names the header columns (bound by name).  Fields missing from
     a line, extra fields and unterminated quotes fail the read.
     """
+    check_quotes(spark, path)
     fields = _parse_datatype_string(schema).fieldNames()
     field_count = len(fields)
     raw = (spark.read.options(**READ_OPTIONS).schema(schema + ", _corrupt string")

@@ -99,18 +99,24 @@ def typed(col: str, dtype: str) -> Column:
     return value.try_cast(dtype).alias(col)
 
 
+def typed_rows(raw: DataFrame, schema: dict[str, str]) -> DataFrame:
+    """The rows of ``scan_zipped_csv`` that were read, in their declared types."""
+    return raw.where(~F.col("_skipped")).select(
+        *[typed(c, t) for c, t in schema.items()], F.col("_path").alias("source_path"), F.col("_row").alias("source_row"))
+
+
+def skipped_lines(raw: DataFrame) -> DataFrame:
+    """``(path, n_skipped)`` for every file with lines that were too long."""
+    return raw.where("_skipped").groupBy(F.col("_path").alias("path")).agg(F.count(F.lit(1)).alias("n_skipped"))
+
+
 def read_zipped_csv(spark: SparkSession, path: str | list[str], schema: dict[str, str],
                     partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed rows of zipped CSV exports and the skipped-line report.
 
-    ``schema`` maps header names to Spark types.  Returns ``(rows, skipped)``
-    where ``skipped`` is ``(path, n_skipped)`` per file.
+    ``schema`` maps header names to Spark types.  Each of the two results decodes the
+    files; write the rows of ``scan_zipped_csv`` first where both are needed.
     """
     raw = scan_zipped_csv(spark, path, list(schema))
     target = partitions or spark.sparkContext.defaultParallelism
-    good = raw.where(~F.col("_skipped")).repartition(target)
-    rows = good.select(*[typed(c, t) for c, t in schema.items()], F.col("_path").alias("source_path"),
-                       F.col("_row").alias("source_row"))
-    skipped = raw.where(F.col("_skipped")).groupBy(F.col("_path").alias("path")).agg(
-        F.count(F.lit(1)).alias("n_skipped"))
-    return rows, skipped
+    return typed_rows(raw.where(~F.col("_skipped")).repartition(target), schema), skipped_lines(raw)

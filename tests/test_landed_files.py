@@ -5,7 +5,9 @@ import zipfile
 import pytest
 
 from grantloom.plans.ingest import EmptyExport
-from grantloom.plans.landed import stage_landing_folder
+from grantloom.plans.graph import DuplicateApplicationIds
+from grantloom.plans.landed import build_landed_graph, landed_graph, stage_landing_folder
+from grantloom.sources.snapshot_csv import UnbalancedQuotes, read_snapshot_csv
 
 
 def _zip(path, text, second=True):
@@ -61,3 +63,45 @@ def test_missing_kind_is_named(spark, landing, tmp_path):
     os.remove(f"{landing}/ClinicalStudies_5.csv")
     with pytest.raises(EmptyExport, match="trials"):
         stage_landing_folder(spark, landing, str(tmp_path / "staged"))
+
+
+@pytest.fixture
+def reference_tables(spark):
+    return (spark.createDataFrame([("ring", "MESH", "D001", "Ring", 0.9)],
+                                  "norm_text string, db string, id string, entry_name string, score double"),
+            spark.createDataFrame([("the",)], "word string"),
+            spark.createDataFrame([("mesh", "mesh", None)], "alias string, prefix string, embedded_prefix string"))
+
+
+def test_landed_graph_is_replaced_in_one_step(spark, landing, reference_tables, tmp_path):
+    out = str(tmp_path / "graph")
+    with pytest.raises(FileNotFoundError):
+        landed_graph(spark, out)
+    run = build_landed_graph(spark, landing, *reference_tables, out)
+    edges = sorted(map(tuple, landed_graph(spark, out).edges.distinct().collect()))
+    project = "nihreporter.project:"
+    # Application 4 has no title, so it is no node.
+    assert edges == [(f"{project}1", "google.patent:US1", "has_patent"), (f"{project}1", "mesh:D001", "has_grounded_term"),
+                     (f"{project}1", "pubmed:11", "has_publication"), (f"{project}2", "google.patent:US1", "has_patent"),
+                     (f"{project}2", "pubmed:11", "has_publication"), (f"{project}5", "clinicaltrials:NCT1", "has_clinical_trial"),
+                     (f"{project}5", "google.patent:US2", "has_patent"), (f"{project}5", "pubmed:12", "has_publication")]
+    assert spark.read.parquet(f"{run}/staged/skipped_lines").collect()[0].n_skipped == 1
+    assert spark.read.parquet(f"{run}/graph/edges").where("not kept").count() == 3
+    assert build_landed_graph(spark, landing, *reference_tables, out) != run
+    assert sorted(map(tuple, landed_graph(spark, out).edges.distinct().collect())) == edges
+
+    # Made-up delivery that repeats an application: the run fails and the graph stays.
+    _zip(f"{landing}/RePORTER_PRJ_C_FY2022.zip", "APPLICATION_ID,PROJECT_TITLE\n5,Five again\n")
+    with pytest.raises(DuplicateApplicationIds, match="5 "):
+        build_landed_graph(spark, landing, *reference_tables, out)
+    assert sorted(map(tuple, landed_graph(spark, out).edges.distinct().collect())) == edges
+
+
+def test_quote_left_open_in_the_last_column_fails_the_read(spark, tmp_path):
+    path = tmp_path / "Patents_1.csv"
+    path.write_text('PATENT_ID,ORG_NAME\n1,"open\n2,b\n3,c\n')
+    with pytest.raises(UnbalancedQuotes, match="Patents_1"):
+        read_snapshot_csv(spark, str(path), "PATENT_ID string, ORG_NAME string")
+    path.write_text('PATENT_ID,ORG_NAME\n1,"a ""quoted""\nname"\n2,b\n')
+    rows = read_snapshot_csv(spark, str(path), "PATENT_ID string, ORG_NAME string").collect()
+    assert [(r.PATENT_ID, r.ORG_NAME) for r in rows] == [("1", 'a "quoted"\nname'), ("2", "b")]
