@@ -13,24 +13,28 @@ Matching rules (our statement of what the external annotator does):
 4. The candidates of a mention are the distinct vocabulary rows of its term,
    ranked by score descending, then db, id and entry name.
 
-Plan: each text row builds, inside one expression, the n-grams of the entry
-lengths that occur in the vocabulary (a handful of integers), and one
-``explode`` turns them into rows.  The n-grams meet the vocabulary in an
-equi-join that adaptive execution broadcasts when the vocabulary is small and
-shuffles otherwise.  Only the (few) matched candidates are shuffled by text
-to resolve overlaps; text bodies are never shuffled.
+Plan: a small index tells how long the entries are that begin with a token.  It
+has one row per bucket of token hashes, so its size is bounded whatever the
+vocabulary's, and it is broadcast.  Only token runs that begin like an entry are
+built; tokens that merely share a bucket with one cost a run that no entry equals.
+The runs meet the vocabulary in an equi-join that adaptive execution broadcasts
+when the vocabulary is small and shuffles otherwise.  Only the (few) matched
+candidates are shuffled by text to resolve overlaps; text bodies are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.nulls import is_usable
 from grantloom.functions.text import annotatable, tokens
 
+# Rows of the index of first tokens, at most.
+START_BUCKETS = 1 << 18
+
 MENTION_STRUCT = "struct<pos:int,nl:int,term:string>"
 MATCH_TYPE = "array<struct<db:string,id:string,entry_name:string,score:double>>"
 
@@ -48,28 +52,14 @@ def vocabulary_entries(vocab: DataFrame, stopwords: DataFrame) -> DataFrame:
     return entries.join(stops, "first", "left_anti").select("term", "n_tokens")
 
 
-def entry_lengths(entries: DataFrame) -> list[int]:
-    """The distinct entry lengths in tokens: a few small integers, bounded by
-    the longest vocabulary entry, collected to build the n-gram expression."""
-    return sorted(r[0] for r in entries.select("n_tokens").distinct().collect())
+def entry_starts(entries: DataFrame) -> DataFrame:
+    """``(bucket, lengths)``: the token counts of the entries whose first token falls into the bucket."""
+    first = F.substring_index("term", " ", 1)
+    return entries.groupBy(_bucket(first).alias("bucket")).agg(F.collect_set("n_tokens").alias("lengths"))
 
 
-def _ngrams(lengths: list[int]) -> F.Column:
-    """``array<struct<pos, len, gram>>`` of every n-gram of the wanted lengths
-    in ``toks``.  Each length is built from the previous one with one
-    ``zip_with`` (a concatenation per gram, no sub-array per position)."""
-    wanted = set(lengths) or {1}
-    toks = F.col("toks")
-    parts, prev = [], toks
-    for n in range(1, max(wanted) + 1):
-        if n > 1:
-            tail = F.expr(f"slice(toks, {n}, greatest(size(toks) - {n} + 1, 1))")
-            prev = F.zip_with(prev, tail, lambda a, b: F.concat(a, F.lit(" "), b))
-        if n in wanted:
-            parts.append(F.transform(prev, lambda g, i: F.struct(i.alias("pos"), F.lit(n).alias("len"),
-                                                                g.alias("gram"))))
-    grams = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return F.filter(grams, lambda g: g["gram"].isNotNull())
+def _bucket(token: Column) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(START_BUCKETS))
 
 
 def resolve_overlaps(candidates: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,14 +79,22 @@ def resolve_overlaps(candidates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def find_mentions(texts: DataFrame, keys: list[str], text_col: str, entries: DataFrame,
-                  lengths: list[int] | None = None) -> DataFrame:
-    """Mentions ``(keys..., token_start, token_count, term)`` in ``texts``."""
-    lengths = lengths if lengths is not None else entry_lengths(entries)
-    grams = (texts.select(*keys, tokens(text_col).alias("toks"))
-             .select(*keys, F.explode(_ngrams(lengths)).alias("g"))
-             .select(*keys, F.col("g.pos").alias("pos"), F.col("g.len").alias("len"),
-                     F.col("g.gram").alias("term")))
-    candidates = grams.join(entries.select("term"), "term", "inner")
+                  partitions: int | None = None) -> DataFrame:
+    """Mentions ``(keys..., token_start, token_count, term)`` in ``texts``.
+
+    ``partitions`` spreads the texts over that many tasks first.  It helps where one
+    file holds many texts in a single row group, which one task would annotate.
+    """
+    if partitions:
+        texts = texts.select(*keys, text_col).repartition(partitions)
+    # An outer explode keeps the optimizer from tokenising once more to filter on the number of tokens.
+    begins = (texts.select(*keys, tokens(text_col).alias("toks"))
+              .select(*keys, "toks", F.posexplode_outer("toks").alias("pos", "token"))
+              .join(F.broadcast(entry_starts(entries)), _bucket(F.col("token")) == F.col("bucket")))
+    runs = (begins.select(*keys, "toks", "pos", F.explode_outer("lengths").alias("len"))
+            .where(F.col("pos") + F.col("len") <= F.size("toks"))
+            .select(*keys, "pos", "len", F.array_join(F.slice("toks", F.col("pos") + 1, F.col("len")), " ").alias("term")))
+    candidates = runs.join(entries.select("term"), "term", "inner")
     return resolve_overlaps(candidates, keys)
 
 
@@ -114,7 +112,7 @@ def annotation_texts(projects: DataFrame, abstracts: DataFrame, keep: Sequence[s
 
 
 def annotate_text(projects: DataFrame, abstracts: DataFrame, vocab: DataFrame,
-                  stopwords: DataFrame) -> DataFrame:
+                  stopwords: DataFrame, partitions: int | None = None) -> DataFrame:
     """Kept mentions of titles and abstracts of titled projects.
 
     Exact repeated abstract rows share (application_id, line_no), so their
@@ -122,7 +120,7 @@ def annotate_text(projects: DataFrame, abstracts: DataFrame, vocab: DataFrame,
     """
     entries = vocabulary_entries(vocab, stopwords)
     keys = ["application_id", "field", "line_no"]
-    mentions = find_mentions(annotation_texts(projects, abstracts), keys, "text", entries)
+    mentions = find_mentions(annotation_texts(projects, abstracts), keys, "text", entries, partitions)
     titled = projects.where(is_usable("project_title")).select("application_id").distinct()
     return (mentions.join(titled, "application_id", "left_semi")
             .select("application_id", "field", "line_no", "token_start", "token_count", "term"))

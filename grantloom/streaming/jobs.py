@@ -65,7 +65,6 @@ def start_abstract_mentions(spark: SparkSession, abstracts_folder: str, projects
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     entries = A.vocabulary_entries(vocab, stopwords)
-    lengths = A.entry_lengths(entries)
     titled = projects.where(is_usable("project_title")).select("application_id").distinct()
     sink = sink_dir.rstrip("/")
 
@@ -73,7 +72,7 @@ def start_abstract_mentions(spark: SparkSession, abstracts_folder: str, projects
         texts = (batch.where(annotatable("abstract_text"))
                  .join(titled, "application_id", "left_semi")
                  .select("application_id", "line_no", F.col("abstract_text").alias("text")))
-        mentions = A.find_mentions(texts, ["application_id", "line_no"], "text", entries, lengths)
+        mentions = A.find_mentions(texts, ["application_id", "line_no"], "text", entries)
         mentions.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     rows = (_file_stream(spark, abstracts_folder, ABSTRACT_SCHEMA, files_per_batch, name_filter)

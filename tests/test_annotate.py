@@ -1,7 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import Row
 
-from brute_annotate import brute_mentions
+from brute_annotate import brute_mentions, mentions_of
 from grantloom.operators import annotate as A
 from grantloom.tables import Tables
 
@@ -45,6 +47,21 @@ def test_self_overlap_and_longest_match(spark):
                     (2, "abstract", 0, 2, "small ring"), (2, "abstract", 4, 1, "gear")}
 
 
+@pytest.mark.parametrize("buckets", [A.START_BUCKETS, 3])
+def test_long_entries_and_shared_beginnings(spark, monkeypatch, buckets):
+    monkeypatch.setattr(A, "START_BUCKETS", buckets)
+    rng = random.Random(9)
+    # Made-up entries of up to 14 tokens over few words, so that many begin alike.
+    entries = {" ".join(rng.choice("abcd") for _ in range(n)) for n in (1, 2, 3, 5, 10, 11, 14) for _ in range(6)} - {"a", "b"}
+    texts = [" ".join(rng.choice("abcde") for _ in range(rng.randrange(40))) for _ in range(40)]
+    texts += [f"{rng.choice('ab')} {entry} {rng.choice(sorted(entries))}" for entry in sorted(entries)]
+    found = A.find_mentions(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), ["id"], "text",
+                            spark.createDataFrame([(e, e.count(" ") + 1) for e in entries], "term string, n_tokens int"),
+                            partitions=3)
+    assert {tuple(r) for r in found.collect()} == {
+        (i, *mention) for i, text in enumerate(texts) for mention in mentions_of(text.split(), entries, 14)}
+
+
 def test_gate_and_untitled(spark):
     # 12 tabs and 9 characters are not annotated; 'ab' + 8 spaces passes the gate.
     p, a, v, s = _frame(spark, [(1, "N/A"), (2, "x")],
