@@ -137,3 +137,26 @@ def drop_dangling_edges(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame,
     """Split edges into (kept, rejected)."""
     flagged = flag_edges(edges, nodes)
     return (flagged.where("kept").drop("kept"), flagged.where("NOT kept").drop("kept"))
+
+
+def edge_changes(old: Graph, new: Graph) -> DataFrame:
+    """``(src, dst, type, change)``: distinct edges that only one graph has, ``added`` or ``removed``."""
+    def edges(graph: Graph, is_new: bool) -> DataFrame:
+        return graph.edges.select("src", "dst", "type", F.lit(is_new).alias("is_new"))
+    return (edges(old, False).unionAll(edges(new, True)).groupBy("src", "dst", "type")
+            .agg(F.min("is_new").alias("low"), F.max("is_new").alias("high")).where("low = high")
+            .select("src", "dst", "type", F.when(F.col("low"), "added").otherwise("removed").alias("change")))
+
+
+def node_changes(old: Graph, new: Graph) -> DataFrame:
+    """``(id, label, properties, change)``: nodes that are ``added``, ``removed`` or ``changed``.
+
+    A changed node has another label or other properties; the new ones are returned.
+    """
+    def nodes(graph: Graph, side: str) -> DataFrame:
+        return graph.nodes.select("id", F.struct("label", "properties").alias(side),
+                                  F.struct("label", F.sort_array(F.map_entries("properties"))).alias(f"{side}_values"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old_values") != F.col("new_values"), "changed"))
+    return (nodes(old, "old").join(nodes(new, "new"), "id", "full").withColumn("change", change).where("change is not null")
+            .select("id", F.coalesce("new", "old").alias("node"), "change").select("id", "node.*", "change"))

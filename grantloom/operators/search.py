@@ -7,11 +7,14 @@ numbers only the rows it keeps.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantloom.session import work_dir
+
 
 def _order(cols: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
@@ -27,6 +30,33 @@ def sorted_page(df: DataFrame, order: list[str | Column], offset: int = 0, limit
     return numbered.where(F.col("position") >= offset)
 
 
+# Up to this many leading rows are found by a top-k; deeper pages count rows by range.
+TOP_ROWS = 100_000
+
+
+def any_page(df: DataFrame, order: list[str | Column], offset: int = 0, limit: int = 10) -> DataFrame:
+    """``sorted_page`` for any offset.
+
+    For a deep page the rows are dealt into ordered ranges and counted there.  The counts, one
+    number a range, tell which ranges hold the page, and only these are sorted, each by itself.
+    """
+    if offset + limit <= TOP_ROWS:
+        return sorted_page(df, order, offset, limit)
+    spark, ordered = df.sparkSession, _order(order)
+    path = work_dir(spark, "ordered-ranges")
+    df.repartitionByRange(*ordered).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    before, starts = 0, []
+    for number, n_rows in sorted(map(tuple, rows.groupBy("_range").count().collect())):
+        if before < offset + limit and before + n_rows > offset:
+            starts.append((number, before))
+        before += n_rows
+    first = F.broadcast(spark.createDataFrame(starts, "_range int, _before bigint"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*ordered)) - 1
+    return (rows.join(first, "_range").withColumn("position", (place + F.col("_before")).cast("int"))
+            .where((F.col("position") >= offset) & (F.col("position") < offset + limit)).drop("_range", "_before"))
+
+
 def paged_extract(df: DataFrame, order: list[str | Column], page_size: int = 500, pages: int = 20) -> DataFrame:
     """The first ``page_size * pages`` rows in order, with ``page`` (from 1)
     and ``row_in_page`` (from 0)."""
@@ -107,6 +137,11 @@ def _between(col: Column, low, high) -> Column:
     return cond
 
 
+def _utc_day(day: str | date) -> datetime:
+    """Midnight UTC of a day given as a date or as ``YYYY-MM-DD``."""
+    return datetime.combine(date.fromisoformat(str(day)[:10]), time(), timezone.utc)
+
+
 def agency_condition(agencies: list[str], is_admin: bool = False, is_funding: bool = False) -> Column:
     """Agencies as administering IC (default), funding IC, or either."""
     admin = F.col("agency_ic_admin.code").isin(*agencies)
@@ -159,7 +194,10 @@ def criterion_conditions(criteria: dict) -> dict[str, Column]:
     for name, field in DATE_RANGES.items():
         if criteria.get(name):
             low, high = criteria[name]
-            out[name] = _between(F.to_date(F.col(field)), low, high)
+            # Whole days in UTC, whatever the session's time zone.
+            after = None if high is None else _utc_day(high) + timedelta(days=1)
+            until = F.lit(True) if after is None else F.col(field) < F.lit(after)
+            out[name] = _between(F.col(field), None if low is None else _utc_day(low), None) & until
     if criteria.get("award_amount_range"):
         low, high = criteria["award_amount_range"]
         out["award_amount_range"] = _between(F.col("award_amount"), low, high)
@@ -197,19 +235,47 @@ def search_projects(records: DataFrame, columns: list[str | Column], **criteria)
     return distinct_records(records.where(search_condition(criteria)), columns)
 
 
-def relevance_search(records: DataFrame, columns: list[str | Column], **criteria) -> DataFrame:
-    """All records matching at least one criterion, closest first:
-    ``relevance`` is the number of criteria matched; ties by appl_id.  For one
-    page of them, pass the result to ``limit`` or ``sorted_page``."""
+def relevant_records(records: DataFrame, criteria: dict) -> DataFrame:
+    """Records matching at least one criterion, and how many they match, as ``relevance``."""
     conds = list(criterion_conditions(criteria).values())
     if not conds:
         raise ValueError("relevance search needs at least one criterion")
     score = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(False)).cast("int") for c in conds])
-    scored = distinct_records(records.select("*", score.alias("relevance")).where(F.col("relevance") > 0),
-                              [*columns, "relevance"])
+    return records.select("*", score.alias("relevance")).where(F.col("relevance") > 0)
+
+
+def relevance_search(records: DataFrame, columns: list[str | Column], **criteria) -> DataFrame:
+    """All records matching at least one criterion, closest first:
+    ``relevance`` is the number of criteria matched; ties by appl_id.  For one
+    page of them, pass the result to ``limit`` or ``sorted_page``."""
+    scored = distinct_records(relevant_records(records, criteria), [*columns, "relevance"])
     return scored.orderBy(F.col("relevance").desc(), F.col("appl_id").asc())
 
 
+def search_request(records: DataFrame, criteria: dict, include_fields: list[str] | None = None,
+                   exclude_fields: list[str] | None = None, sort_field: str | None = None, offset: int = 0,
+                   limit: int = 500, use_relevance: bool = False) -> DataFrame:
+    """One page of the records that match a request, with each record's ``position`` among all matches.
+
+    Every criterion of ``criterion_conditions`` can be given.  A record must match all of them,
+    and records are sorted by ``sort_field``, nulls last.  With ``use_relevance`` it must match
+    one at least, and those that match most come first.  Ties are sorted by ``appl_id``, then
+    ``project_num``.  Records served twice count once.
+    """
+    fields = select_fields(records.limit(0), include_fields, exclude_fields).columns
+    order = [*([sort_field] if sort_field else []), "appl_id", "project_num"]
+    if criteria.get("use_relevance", use_relevance):
+        found = relevant_records(records, {k: v for k, v in criteria.items() if k != "use_relevance"})
+        order = [F.desc("relevance"), *order]
+    else:
+        found = records.where(search_condition(criteria)).withColumn("relevance", F.lit(None).cast("int"))
+    keys = [name for name in dict.fromkeys([sort_field, "appl_id", "project_num"]) if name]
+    # Keys have names of their own, since a field may be excluded from the answer and still sort it.
+    rows = found.select(F.struct(*keys).alias("_key"), "relevance", F.struct(*fields).alias("_record")).distinct()
+    ordered = [F.col(f"_key.{c}").asc_nulls_last() if isinstance(c, str) else c for c in order]
+    return any_page(rows, ordered, offset, limit).select("position", "_record.*")
+
+
 def select_fields(records: DataFrame, include: list[str] | None = None,
                   exclude: list[str] | None = None, fill_missing: bool = False) -> DataFrame:
     """Included fields (all when empty) minus excluded ones, in include order.

@@ -3,6 +3,8 @@ built from raw exports, and the bulk-import round trip."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,6 +239,31 @@ def write_graph(spark: SparkSession, t, out: str) -> str:
     return assemble_graph(spark, t, spark.read.parquet(f"{out}/mentions"), out)
 
 
+def before_latest_delivery(t: Tables) -> SimpleNamespace:
+    """The tables as they were before the latest export year and the latest snapshots landed."""
+    yearly, snapshots = ("grant_projects", "grant_abstracts", "publication_links"), ("patent_snapshots", "trial_snapshots")
+    years = [getattr(t, name).agg(F.max("export_year")).first()[0] for name in yearly]
+    latest_year = max((year for year in years if year is not None), default=None)
+    old = {name: getattr(t, name).where(F.col("export_year") < F.lit(latest_year)) for name in yearly}
+    old |= {name: getattr(t, name).where(F.col("snapshot_epoch") < F.lit(L.latest_epoch(getattr(t, name)))) for name in snapshots}
+    return SimpleNamespace(**old, **{name: getattr(t, name) for name in ("vocab_terms", "stop_words", "curie_prefixes")})
+
+
+def graph_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The edges that the latest delivery adds to the graph or removes from it.
+
+    Both graphs and the changes are written to ``out_dir``: ``old``, ``new``, ``edge_changes`` and
+    ``node_changes``.  Texts are annotated once: the old graph takes the mentions of the texts it has.
+    """
+    t, out = Tables(spark, base_dir), (out_dir or work_dir(spark, "graph-changes")).rstrip("/")
+    new = read_built_graph(spark, write_graph(spark, t, f"{out}/new"))
+    mentions = spark.read.parquet(f"{out}/new/mentions")
+    old = read_built_graph(spark, assemble_graph(spark, before_latest_delivery(t), mentions, f"{out}/old"))
+    G.node_changes(old, new).write.mode("overwrite").parquet(f"{out}/node_changes")
+    G.edge_changes(old, new).write.mode("overwrite").parquet(f"{out}/edge_changes")
+    return spark.read.parquet(f"{out}/edge_changes")
+
+
 EDGE_FILE_SCHEMA = "src string, dst string, type string, kept boolean"
 
 

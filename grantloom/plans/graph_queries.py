@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, NODE_PREFIXES
 from grantloom.operators import graph_queries as Q
 from grantloom.operators.components import connected_components
+from grantloom.operators.similar_projects import similar_projects as most_similar
 from grantloom.plans.graph import build_graph_tables, built_graph, read_built_graph, rejected_edges
 from grantloom.session import work_dir
 
@@ -30,6 +31,11 @@ def term_cooccurrence(spark: SparkSession, base_dir: str, graph_dir: str | None
     return Q.term_cooccurrence(built_graph(spark, base_dir, graph_dir), min_projects=1)
 
 
+def similar_projects(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """For every project the ten most similar projects of other grants, by the entities both mention."""
+    return most_similar(built_graph(spark, base_dir, graph_dir))
+
+
 def project_output_counts(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     return Q.project_output_counts(built_graph(spark, base_dir, graph_dir))
 

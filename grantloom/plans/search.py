@@ -93,6 +93,15 @@ def search_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
                               pi_names=["kin"])
 
 
+def search_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Awards of 100,000 or more in 2000-2024, no subprojects, by fiscal year: positions 10 to 509."""
+    return S.search_request(
+        _records(spark, base_dir),
+        {"fiscal_years": list(range(2000, 2025)), "exclude_subprojects": True, "award_amount_range": (100_000, None)},
+        include_fields=["appl_id", "fiscal_year", "project_num", "award_amount", "organization"],
+        exclude_fields=["organization"], sort_field="fiscal_year", offset=10, limit=500)
+
+
 def select_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.select_fields(_records(spark, base_dir), ["appl_id", "project_num", "organization", "award_amount"],
                            ["award_amount"])
