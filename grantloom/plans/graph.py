@@ -119,12 +119,27 @@ def drop_dangling_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.flag_edges(edges, nodes)
 
 
+def in_source_order(exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The datasets with the rows of each id in the order in which the sources name it.
+
+    Only entities, patents and trials have different rows for one id."""
+    def by_first_line(nodes: str, rows: str, name: str) -> DataFrame:
+        first = exports[rows].groupBy("id", name).agg(F.min("line_no").alias("line_no"))
+        same = first["id"].eqNullSafe(exports[nodes]["id"]) & first[name].eqNullSafe(exports[nodes][name])
+        return exports[nodes].join(first, same).orderBy("line_no").select(exports[nodes]["*"])
+
+    return exports | {
+        "bio_entity_nodes": exports["bio_entity_nodes"].orderBy("first_ord", "raw_curie"),
+        "patent_nodes": by_first_line("patent_nodes", "_patent_rows", "name"),
+        "clinical_trial_nodes": by_first_line("clinical_trial_nodes", "_trial_rows", "study")}
+
+
 def export_graph_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven bulk-import datasets; return each one's row count as
     read back from its files."""
     out_dir = out_dir or work_dir(spark, "graph-files")
     t = Tables(spark, base_dir)
-    write_graph_files(export_tables(t), out_dir)
+    write_graph_files(in_source_order(export_tables(t)), out_dir)
     written = read_graph_files(spark, out_dir)
     counts = [written[name].select(F.lit(name).alias("dataset")) for name in DATASETS]
     # One row that stands for the dataset itself, so that an empty one is listed too.
@@ -138,27 +153,31 @@ def import_graph(spark: SparkSession, in_dir: str) -> tuple[G.Graph, DataFrame]:
     """Load bulk-import datasets: one node per id (first in import order),
     and the edges whose ends are both loaded nodes.  Returns the graph and the
     skipped relationships."""
-    files = read_graph_files(spark, in_dir)
-    proj = files["research_project_nodes"]
-    nodes = G.node_table(project=proj, entity=files["bio_entity_nodes"].select(
-                             "id", "name", F.lit("").alias("raw_curie"),
-                             F.struct(F.lit(0).cast("bigint").alias("application_id"),
-                                      F.lit(0).alias("pos")).alias("first_ord")),
-                         patent=files["patent_nodes"].withColumn("line_no", F.lit(0)),
-                         trial=files["clinical_trial_nodes"].withColumn("line_no", F.lit(0)),
-                         publication=files["publication_nodes"])
+    files = read_graph_files(spark, in_dir, positions=True)
+    first, no_line = F.lit(None).cast("struct<application_id:bigint,pos:int>"), F.lit(0)
+    nodes = G.node_table(
+        project=files["research_project_nodes"], publication=files["publication_nodes"],
+        entity=files["bio_entity_nodes"].withColumn("raw_curie", F.col("position")).withColumn("first_ord", first),
+        patent=files["patent_nodes"].withColumn("line_no", no_line),
+        trial=files["clinical_trial_nodes"].withColumn("line_no", no_line), keep=["position"])
+    # Within a dataset, rows are imported as they stand in its files.
+    nodes = nodes.select("id", "label", "properties", F.col("ord").withField("c", F.col("position")).alias("ord"))
     graph_nodes = G.dedupe_node_ids(nodes)
     edges = L.union_edges(files["project_entity_edges"], files["patent_trial_publink_project_edges"])
     kept, rejected = G.drop_dangling_edges(edges, graph_nodes)
     return G.Graph(graph_nodes, kept), rejected
 
 
-def import_graph_files(spark: SparkSession, base_dir: str, files_dir: str | None = None) -> DataFrame:
+def import_graph_files(spark: SparkSession, base_dir: str, files_dir: str | None = None,
+                       report_dir: str | None = None) -> DataFrame:
     """Write the export datasets, load them as the graph loader would, and
-    return the loaded relationships."""
+    return the loaded relationships.  The number of skipped ones of each type is
+    written to ``report_dir``."""
     files_dir = files_dir or work_dir(spark, "graph-files")
-    write_graph_files(export_tables(Tables(spark, base_dir)), files_dir)
-    graph, _ = import_graph(spark, files_dir)
+    write_graph_files(in_source_order(export_tables(Tables(spark, base_dir))), files_dir)
+    graph, skipped = import_graph(spark, files_dir)
+    (skipped.groupBy("type").agg(F.count("*").alias("n_skipped"))
+     .write.mode("overwrite").parquet(report_dir or work_dir(spark, "skipped-relationships")))
     return graph.edges
 
 

@@ -5,11 +5,16 @@ Each dataset is written as a folder of gzip parts with a header, values that
 contain tabs, quotes or line breaks quoted (quotes doubled), no trimming.
 Writing replaces the whole folder, so parts of an earlier or failed run are
 never merged into a new one.
+
+The graph loader keeps the first row of an id.  A table that is sorted when it is
+written keeps its order through the part names, and readers can ask for each row's
+``position``, which sorts as the rows do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantloom.sources.tsv import read_tsv_gz, write_tsv_gz
 
@@ -52,10 +57,13 @@ def write_graph_files(tables: dict[str, DataFrame], out_dir: str) -> dict[str, s
     return paths
 
 
-def read_graph_files(spark: SparkSession, in_dir: str) -> dict[str, DataFrame]:
-    """Read the seven datasets back, with their plain column names."""
+def read_graph_files(spark: SparkSession, in_dir: str, positions: bool = False) -> dict[str, DataFrame]:
+    """Read the seven datasets back, with their plain column names and, if wanted, ``position``."""
+    # A zipped part is read by one task from start to end, so numbers grow within it.
+    place = F.concat(F.element_at(F.split(F.input_file_name(), "/"), -1),
+                     F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0")).alias("position")
     out = {}
     for name in DATASETS:
         df = read_tsv_gz(spark, f"{in_dir.rstrip('/')}/{name}", _schema(name))
-        out[name] = df.select([df[f"`{c}`"].alias(FROM_FILE.get(c, c)) for c in df.columns])
+        out[name] = df.select([df[f"`{c}`"].alias(FROM_FILE.get(c, c)) for c in df.columns] + ([place] if positions else []))
     return out

@@ -4,6 +4,10 @@ dataset is empty, multi-line values, and a rerun replacing earlier output."""
 import glob
 import gzip
 
+import pytest
+from pyspark.sql import functions as F
+
+from grantloom.plans import graph
 from grantloom.sources.graph_files import DATASETS, FILE_COLUMNS, read_graph_files, write_graph_files
 
 
@@ -34,3 +38,18 @@ def test_graph_files_round_trip(spark, tmp_path):
     assert back["patent_trial_publink_project_edges"].count() == 3
     write_graph_files(_tables(spark, 1), out)
     assert read_graph_files(spark, out)["patent_trial_publink_project_edges"].count() == 1
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_import_keeps_the_first_row_of_an_id_and_reports_skipped_edges(spark, request, tmp_path, which):
+    base = request.getfixturevalue(which)
+    edges = graph.import_graph_files(spark, base, f"{tmp_path}/files", f"{tmp_path}/skipped")
+    loaded, _ = graph.import_graph(spark, f"{tmp_path}/files")
+    name = F.coalesce(*[F.col("properties")[key] for key in ("name", "study", "title")])
+    found = {r.id: r.name for r in loaded.nodes.select("id", name.alias("name")).collect()}
+    expected = {r.id: r.name for r in graph.dedupe_node_ids(spark, base).collect()}
+    assert found == expected
+    flagged = graph.drop_dangling_edges(spark, base)
+    assert edges.count() == flagged.where("kept").count()
+    skipped = {r.type: r.n for r in flagged.where("not kept").groupBy("type").agg(F.count("*").alias("n")).collect()}
+    assert {r.type: r.n_skipped for r in spark.read.parquet(f"{tmp_path}/skipped").collect()} == skipped
