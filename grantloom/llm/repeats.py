@@ -36,6 +36,8 @@ from grantloom.llm.words import Words, split_words, text_slices, window_hashes,
 
 # Words about which one range of hashes is built.
 RANGE_WORDS = 3_000_000
+# Lookups that a task gathers from slices of its texts before it sends them.
+SENT_LOOKUPS = 1_000_000
 _SCHEMA = "part int, probes binary, asked binary, texts binary, places binary, known_texts binary, known_places binary"
 
 # What a batch looks up: keys, the text row and word place of each, and which want an answer.
@@ -62,6 +64,22 @@ def _unpack_sorted(packed: bytes, key_type: str) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(key_type).reshape(-1), dtype=key_type)
 
 
+def _gathered(lookups: Callable[[pa.RecordBatch], Lookups], batches: Iterator[pa.RecordBatch]) -> Iterator[Lookups]:
+    """The lookups of many slices at a time, with text keys for text rows.
+
+    Splitting texts into words takes many times their size, keys and places do not."""
+    found, total = [], 0
+    for batch in text_slices(batches, max_bytes=1 << 20):
+        key, row, place, asks = lookups(batch)
+        found.append((key, batch.column("text_key").to_numpy()[row], place.astype(np.uint32), asks))
+        total += len(key)
+        if total >= SENT_LOOKUPS:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, total = [], 0
+    if total:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
 def _send(lookups: Callable[[pa.RecordBatch], Lookups], parts: int, key_type: str):
     """Rows per range of keys: keys to count, keys to answer, and answers known here."""
 
@@ -70,9 +88,7 @@ def _send(lookups: Callable[[pa.RecordBatch], Lookups], parts: int, key_type: st
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [column.split()[0] for column in _SCHEMA.split(", ")]
-        for batch in text_slices(batches, max_bytes=4 << 20):
-            key, row, place, asks = lookups(batch)
-            text = batch.column("text_key").to_numpy()[row]
+        for key, text, place, asks in _gathered(lookups, batches):
             order = np.argsort(key, kind="stable")
             begins = np.ones(len(key), dtype=bool)
             begins[1:] = key[order][1:] != key[order][:-1]
@@ -90,16 +106,17 @@ def _send(lookups: Callable[[pa.RecordBatch], Lookups], parts: int, key_type: st
 
             groups = []
             for values, part in (((probe,), probe_part),
-                                 ((key[open_].astype(key_type), text[open_], place[open_].astype(np.uint32)),
+                                 ((key[open_].astype(key_type), text[open_], place[open_]),
                                   part_of(key[open_])),
-                                 ((text[known], place[known].astype(np.uint32)), text[known].view(np.uint64) % np.uint64(parts))):
+                                 ((text[known], place[known]), text[known].view(np.uint64) % np.uint64(parts))):
                 by_part = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[by_part], np.arange(parts + 1, dtype=np.uint64))
                 for v in values:
                     dealt = [v[by_part][a:b] for a, b in zip(cuts[:-1], cuts[1:])]
                     groups.append([_pack_sorted(np.sort(d)) if v is probe else d.tobytes() for d in dealt])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)),
-                                              *(pa.array(group, pa.binary()) for group in groups)], names)
+            filled = [part for part in range(parts) if any(group[part] for group in groups)]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()),
+                                              *(pa.array([group[part] for part in filled], pa.binary()) for group in groups)], names)
     return rows
 
 
@@ -191,7 +208,7 @@ def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", r
     def remove(texts: pa.Array, copied: pa.Array, places: pa.Array) -> pa.Array:
         n_words, n_removed, kept = [], [], []
         batch = pa.RecordBatch.from_arrays([texts, copied, places], ["text", "copied", "places"])
-        for part in text_slices(iter([batch])):
+        for part in text_slices(iter([batch]), max_bytes=1 << 20):
             words = split_words(part.column("text"))
             change = np.zeros(len(words.hashes) + 1, np.int64)
             for row, found in enumerate(part.column("places").to_pylist()):

@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 # Shingles about which one range of signatures, and one block of a group's sets, is built.
 RANGE_SHINGLES = 2_000_000
 BLOCK_SHINGLES = 300_000
+# Signatures that a task gathers from slices of its texts before it sends them.
+SENT_SIGNATURES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,29 +55,40 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=1 << 20):
         _, first, node = shingle_sets(batch.column("text"))
         size = np.diff(first)
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size.astype(np.int64)),
                                           pa.array(node, mask=size == 0)], ["id", "n_shingles", "node"])
 
 
+def _node_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes and their signatures, of many slices of texts at a time; copies within a task come once."""
+    sent: set[int] = set()
+    found, total = [], 0
+    for batch in text_slices(batches, max_bytes=1 << 20):
+        shingles, first, node = shingle_sets(batch.column("text"))
+        new = np.zeros(len(node), dtype=bool)
+        new[np.unique(node, return_index=True)[1]] = True
+        new &= ~np.isin(node, np.fromiter(sent, np.int64, len(sent)))
+        sent.update(node[new].tolist())
+        sizes = np.diff(first)
+        owner, value = signatures(shingles[np.repeat(new, sizes)], np.concatenate(([0], np.cumsum(sizes[new]))))
+        found.append((node[new][owner], value))
+        total += len(value)
+        if total >= SENT_SIGNATURES:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, total = [], 0
+    if total:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
 def _signature_rows(ranges: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
-        for batch in text_slices(batches, max_bytes=4 << 20):
-            shingles, first, node = shingle_sets(batch.column("text"))
-            # Copies within a task are sent once.
-            new = np.zeros(len(node), dtype=bool)
-            new[np.unique(node, return_index=True)[1]] = True
-            new &= ~np.isin(node, np.fromiter(sent, np.int64, len(sent)))
-            sent.update(node[new].tolist())
-            sizes = np.diff(first)
-            owner, value = signatures(shingles[np.repeat(new, sizes)],
-                                      np.concatenate(([0], np.cumsum(sizes[new]))))
+        for owner, value in _node_signatures(batches):
             part = (value >> np.uint64(40)) % np.uint64(ranges)
             order = np.argsort(part, kind="stable")
-            owner, value, part = node[new][owner[order]], value[order], part[order]
+            owner, value, part = owner[order], value[order], part[order]
             numbers, begin = np.unique(part, return_index=True)
             cuts = zip(begin, [*begin[1:], len(part)])
             packed = [(value[a:b].tobytes(), *_short(owner[a:b])) for a, b in cuts]
@@ -140,7 +153,7 @@ def _compare(percent: int):
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=1 << 20):
         shingles, first, _ = shingle_sets(batch.column("text"))
         packed = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("root"), batch.column("node"), batch.column("blocks"),
