@@ -15,9 +15,9 @@ with a model learned from the corpus itself:
 4. The best-scoring candidate wins; without evidence (all scores zero) the
    ranked prior (vocabulary score, then db, id) decides.
 
-All steps are equi-joins and grouped counts: context windows are formed by
-exploding window offsets on the (small) mention side and joining token
-positions, and word statistics are partial aggregates.
+All steps are equi-joins and grouped counts.  Context windows are cut from each
+text's tokens, evidence is looked up for a mention's own candidates, and word
+statistics are partial aggregates.
 """
 
 from __future__ import annotations
@@ -31,17 +31,16 @@ from grantloom.operators import annotate as A
 KEYS = ["application_id", "line_no"]
 
 
-def _positions(texts: DataFrame) -> DataFrame:
-    return (texts.select(*KEYS, F.posexplode(tokens("text")).alias("pos", "word")))
+def context_words(mentions: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """``(keys..., token_start, word)``: up to ``window`` tokens on each side of every mention.
 
-
-def context_words(mentions: DataFrame, positions: DataFrame, window: int) -> DataFrame:
-    """(mention key..., word) for tokens within ``window`` of each mention."""
-    offsets = F.sequence(F.col("token_start") - window, F.col("token_start") + F.col("token_count") + window - 1)
-    around = (mentions.select(*KEYS, "token_start", "token_count", F.explode(offsets).alias("pos"))
-              .where((F.col("pos") < F.col("token_start"))
-                     | (F.col("pos") >= F.col("token_start") + F.col("token_count"))))
-    return around.join(positions, [*KEYS, "pos"]).select(*KEYS, "token_start", "word")
+    A text's mentions are brought to the text, so that its tokens are shuffled once, together.
+    """
+    nested = mentions.groupBy(*KEYS).agg(F.collect_list(F.struct("token_start", "token_count")).alias("found"))
+    around = F.expr(f"""concat(slice(toks, greatest(token_start - {window}, 0) + 1, least(token_start, {window})),
+                               slice(toks, token_start + token_count + 1, {window}))""")
+    return (texts.select(*KEYS, tokens("text").alias("toks")).join(nested, KEYS)
+            .select(*KEYS, "toks", F.inline("found")).select(*KEYS, "token_start", F.explode(around).alias("word")))
 
 
 def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: DataFrame | None = None,
@@ -64,7 +63,7 @@ def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: Dat
     n_entities = entity_rank.groupBy("term").agg(F.count(F.lit(1)).alias("n_candidates"))
     mentions = mentions.join(n_entities, "term")
 
-    words = context_words(mentions, _positions(texts), window)
+    words = context_words(mentions, texts, window)
     stop_words = stops.select(F.col("word")).distinct()
     words = words.join(stop_words, "word", "left_anti")
 
@@ -83,8 +82,9 @@ def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: Dat
     unsure = mentions.where(F.col("n_candidates") > 1)
     candidates = unsure.join(entity_rank, "term").select(*KEYS, "token_start", "term", "db", "id", "entry_name",
                                                           "prior_rank", "n_candidates")
-    evidence = (words.join(unsure.select(*KEYS, "token_start"), [*KEYS, "token_start"])
-                .join(pmi, "word")
+    # Looked up for a mention's own candidates only, so a common word meets few entities.
+    evidence = (candidates.select(*KEYS, "token_start", "db", "id").join(words, [*KEYS, "token_start"])
+                .join(pmi, ["db", "id", "word"])
                 .groupBy(*KEYS, "token_start", "db", "id").agg(F.sum("pmi").alias("context_score")))
     scored = candidates.join(evidence, [*KEYS, "token_start", "db", "id"], "left").withColumn(
         "context_score", F.coalesce("context_score", F.lit(0.0)))

@@ -163,11 +163,16 @@ def extract_api_publications(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def extract_api_projects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``extract_projects`` of the table of search records."""
+    return extract_projects(_records(spark, base_dir), out_dir)
+
+
+def extract_projects(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The first 30 pages of 500 project records by appl_id with the 35
     requested fields, saved as ``project_data.csv``."""
-    records = S.select_fields(_records(spark, base_dir), list(S.EXTRACT_FIELDS), fill_missing=True).distinct()
+    records = S.select_fields(records, list(S.EXTRACT_FIELDS), fill_missing=True).distinct()
     pages = S.paged_extract(records, ["appl_id", "project_num"], page_size=500, pages=30)
-    out_dir = out_dir or work_dir(spark, "api-extract")
+    out_dir = out_dir or work_dir(records.sparkSession, "api-extract")
     saved = _save_once(pages, out_dir, "project_data", list(S.EXTRACT_FIELDS))
     return saved.select("page", "row_in_page", "appl_id", "project_num", "core_project_num",
                         "fiscal_year", "award_amount")

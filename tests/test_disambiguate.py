@@ -1,6 +1,6 @@
 from pyspark.sql import Row
 
-from grantloom.operators.disambiguate import disambiguate_mentions
+from grantloom.operators.disambiguate import context_words, disambiguate_mentions
 
 
 def test_context_picks_the_entity_its_words_point_to(spark):
@@ -23,3 +23,13 @@ def test_context_picks_the_entity_its_words_point_to(spark):
     stops = spark.createDataFrame([("the",), ("and",), ("with",), ("in",), ("at",)], "word string")
     chosen = {r.application_id: (r.db, r.id) for r in disambiguate_mentions(abstracts, vocab, stops).collect()}
     assert chosen == {500: ("DOID", "DOID:10"), 501: ("MESH", "D003080")}
+
+
+def test_context_is_cut_off_at_the_ends_of_the_text(spark):
+    tokens = [f"w{i}" for i in range(12)]
+    texts = spark.createDataFrame([(1, 1, ", ".join(tokens))], "application_id long, line_no long, text string")
+    spans = [(0, 1), (1, 2), (5, 3), (10, 2), (0, 12)]
+    mentions = spark.createDataFrame([(1, 1, *span) for span in spans],
+                                     "application_id long, line_no long, token_start int, token_count int")
+    found = sorted((r.token_start, r.word) for r in context_words(mentions, texts, 4).collect())
+    assert found == sorted((start, word) for start, n in spans for word in tokens[max(start - 4, 0):start] + tokens[start + n:start + n + 4])
