@@ -11,6 +11,10 @@ them back, so the encoding of a prefix is the encoding of a shorter prefix plus
 one fitting last token.  Every prefix thus takes one step from an earlier one.
 Tokenizers of other kinds get their counts by encoding each prefix.
 
+White space and changes between letters and signs bound what has to be looked at
+together, so the time grows with the length of a text.  Only an unbroken run of letters
+with separate accents takes time by the square of its own length.
+
 Odd rows: a null text counts as empty and has no tokens and an empty table;
 rows are independent, so repeated rows give repeated results; input columns
 other than the id and the text are not read.
@@ -28,12 +32,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.tokens import MEMORY_ENTRIES, TextEncoder, chunks, encoder
 from grantloom.llm.words import text_slices
 
+# White space other than blanks and line feeds, one character at a time.
+_OTHER_BLANKS = regex.compile(r"[^\S \n]")
+# Places between letters or digits and signs.  A mark may still join the letter before
+# it, and an apostrophe the letters after it, so neither bounds anything.  The dotted
+# capital I ends in a mark once it is lower-cased.
+_BOUNDS = regex.compile(r"(?<=[\p{L}\p{N}])(?<!\u0130)(?=[^\p{L}\p{N}\p{M}'])|(?<=[^\p{L}\p{N}\p{M}'])(?=[\p{L}\p{N}])")
+
 
 class PieceCounts:
     """Token counts of every prefix of a word piece, by dynamic programming."""
@@ -120,24 +132,46 @@ class PrefixTable:
             counts = self._known_pieces[piece] = self._by_encoding(piece) if short else self._pieces.counts(piece)
         return counts
 
+    def _part(self, part: str) -> list[int]:
+        pieces = self._encoder.pieces.cut(part)
+        if pieces is None and unicodedata.is_normalized("NFC", part):
+            pieces = self._encoder.pieces.cut_any(part)
+        if pieces is None or sum(map(len, pieces)) != len(part):
+            return self._by_encoding(part)
+        counts, before = [], 0
+        for piece in pieces:
+            counts += [before + n for n in self._piece(piece)]
+            before = counts[-1]
+        return counts
+
     def _chunk(self, chunk: str) -> bytes:
-        pieces = self._encoder.pieces.cut(chunk) if self._pieces else None
-        if pieces is None and self._pieces and unicodedata.is_normalized("NFC", chunk):
-            pieces = self._encoder.pieces.cut_any(chunk)
-        if pieces is None or sum(map(len, pieces)) != len(chunk):
+        if not self._pieces:
             counts = self._by_encoding(chunk)
+        elif self._encoder.pieces.cut(chunk) is not None:
+            counts = self._part(chunk)
         else:
             counts, before = [], 0
-            for piece in pieces:
-                counts += [before + n for n in self._piece(piece)]
+            for part in self._parts(chunk):
+                counts += [before + n for n in self._part(part)]
                 before = counts[-1]
         return array("b", map(sub, counts, [0, *counts[:-1]])).tobytes()
 
+    def _parts(self, chunk: str) -> Iterator[str]:
+        """Parts of a chunk whose prefixes have the same tokens alone as in the chunk.
+
+        A special string stays with the part before it, which its first characters may join.
+        """
+        for text, special in self._encoder.pieces.split_special(chunk):
+            *parts, last = _BOUNDS.split(text)
+            yield from parts
+            if last or special:
+                yield last + special
+
     def changes(self, text: str) -> bytes:
         if not self._encoder.by_chunk:
             return self._chunk(text) if text else b""
         known = self._known
-        parts = chunks(text)
+        parts = chunks(_OTHER_BLANKS.sub(" ", text) if self._pieces else text)
         for chunk in set(parts).difference(known):
             known[chunk] = self._chunk(chunk)
         packed = b"\0".join(map(known.__getitem__, parts))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -51,6 +52,7 @@ class WordPieces:
         self._model = model
         self.tokenize = model.model.tokenize
         self._special = [token["content"] for token in spec["added_tokens"]]
+        self._find_special = regex.compile("|".join(map(regex.escape, self._special)) or r"(?!)").finditer
         self._known: dict[str, bytes] = {}
 
     @staticmethod
@@ -77,6 +79,14 @@ class WordPieces:
         text = self._model.normalizer.normalize_str(chunk)
         return [text[begin:end] for _, (begin, end) in self._model.pre_tokenizer.pre_tokenize_str(text)]
 
+    def split_special(self, chunk: str) -> Iterator[tuple[str, str]]:
+        """The special strings of a chunk, each after the text before it; the last may be empty."""
+        begin = 0
+        for found in self._find_special(chunk):
+            yield chunk[begin:found.start()], found.group()
+            begin = found.end()
+        yield chunk[begin:], ""
+
     def symbols(self, piece: str) -> str:
         return piece if piece.isascii() and piece.isprintable() else "".join([self._symbols[b] for b in piece.encode()])
 

@@ -12,7 +12,8 @@ from grantloom.llm.cutting_stock import plan_patterns
 from grantloom.llm.id_codec import decode_block, encode_block
 from grantloom.llm.id_files import read_token_ids, write_token_ids
 from grantloom.llm.packing import pack_documents
-from grantloom.llm.prefix_counts import longest_prefix, prefix_token_counts, tokens_in_prefix
+from grantloom.llm.prefix_counts import PrefixTable, longest_prefix, prefix_token_counts, tokens_in_prefix
+from grantloom.llm.tokens import encoder
 
 # Made-up texts with special strings, control characters, contractions and several scripts.
 ODD_TEXTS = ["\\### Assistant: </turn> ok", "a<|endoftext|>b <|startoftext|>", "I'LL it's we're you'vex 's't 'S",
@@ -34,6 +35,25 @@ def test_every_prefix_count_equals_the_library(spark, tokenizer, library_ids):
         assert counts == [len(library_ids(text[:end])) for end in range(1, len(text) + 1)]
 
 
+def test_prefix_counts_of_texts_without_blanks(tokenizer, library_ids):
+    """Made-up mixtures of white space, accents in both forms, special strings and signs."""
+    table, rng = PrefixTable(encoder(tokenizer)), random.Random(4)
+    parts = ["\t", "\xa0", "\u3000", "\u0130", "e\u0301", "\u0323", "\u00e9", "'re", "'", "s", "l", "!", "7", "word", "\u1112\u1161\u11ab",
+             "<|endoftext|>", "<|", "\u304b\u3099", "\u0e01\u0e34", "\n", "=\u0338", "\u4e2d", "\x1c", "\U0001f600"]
+    for _ in range(1500):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 12)))
+        counts = np.cumsum(np.frombuffer(table.changes(text), np.int8), dtype=int).tolist()
+        assert counts == [len(library_ids(text[:end])) for end in range(1, len(text) + 1)], ascii(text)
+
+
+def test_prefix_counts_of_a_long_table(tokenizer, library_ids):
+    """A megabyte of tab-separated cells; with time by the square of its length this would take days."""
+    text = "\t".join(f"cell{i % 5000}\u00a0\u0130x,e\u0301" for i in range(60_000))
+    changes = PrefixTable(encoder(tokenizer)).changes(text)
+    assert len(changes) == len(text)
+    assert np.frombuffer(changes, np.int8).sum(dtype=int) == len(library_ids(text))
+
+
 def test_budget_questions(spark, tokenizer, library_ids):
     text = "Unbelievable thandering, words! 12 more"
     counted = prefix_token_counts(spark.createDataFrame([(1, text)], "doc_id int, text string"), tokenizer)
