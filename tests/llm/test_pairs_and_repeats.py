@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from grantloom.llm import similarity_join
-from grantloom.llm.decontamination import benchmark_leaks
+from grantloom.llm.decontamination import FingerprintIndex, benchmark_leaks
 from grantloom.llm.partition_signatures import signatures
 from grantloom.llm.repeats import repeated_windows, without_repeats
 from grantloom.llm.similarity_join import similar_documents
@@ -160,7 +160,21 @@ def test_shortened_and_edited_items_are_found(spark):
     expected = {i for i in range(len(items)) if i % 4 or shared[i]}
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    assert {(row.doc_id, row.item_id) for row in benchmark_leaks(docs, benchmark).collect()} == {(i, i) for i in expected}
+    everything = {(row.doc_id, row.item_id) for row in benchmark_leaks(docs, benchmark, exhaustive=True).collect()}
+    assert everything == {(i, i) for i in expected}
+    by_fingerprint = {(row.doc_id, row.item_id) for row in benchmark_leaks(docs, benchmark).collect()}
+    assert by_fingerprint <= everything and len(by_fingerprint) >= 0.95 * len(everything)
+
+
+def test_fingerprint_index_finds_everything_within_the_radius():
+    rng = np.random.default_rng(6)
+    known = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    wanted = known[rng.integers(0, 300, 500)]
+    for bits in rng.integers(0, 64, (24, 500)).astype(np.uint64):
+        wanted = np.where(rng.random(500) < 0.9, wanted ^ (np.uint64(1) << bits), wanted)
+    for radius in (0, 1, 12, 19):
+        close = np.bitwise_count(wanted[:, None] ^ known) <= radius
+        assert set(zip(*FingerprintIndex(known, radius).near(wanted))) == set(zip(*np.nonzero(close)))
 
 
 def test_leaks_are_found_and_others_left_alone(spark, odd_docs, no_docs):
