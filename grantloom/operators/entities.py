@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, node_id, term_curie
+from grantloom.operators.annotate import ranked_candidates
 
 ANNOTATION_TERMS = "array<struct<pos:int,curie:string,name:string>>"
 
@@ -42,6 +43,13 @@ def normalize_curies(vocab: DataFrame, prefixes: DataFrame) -> DataFrame:
     return normalize_curie_column(raw, "raw_curie", prefixes, "curie").select("raw_curie", "curie")
 
 
+def top_entities(vocab: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``(term, entity)``: the normalised identifier of each term's first-ranked candidate."""
+    first = ranked_candidates(vocab).where("rank = 1").select("term", term_curie("db", "id").alias("raw_curie"))
+    return (normalize_curie_column(first, "raw_curie", prefixes, "entity").where("entity is not null")
+            .select("term", "entity"))
+
+
 def _external_terms(list_col: str, offset: Column | None) -> Column:
     """Annotations of one list with a non-empty match list, as (pos, curie,
     name) of the first match; ``pos`` continues after ``offset``."""

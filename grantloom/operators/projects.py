@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.nulls import is_usable, null_if_token
@@ -19,6 +19,12 @@ DECLARED_PROJECT_COLUMNS = (
 )
 
 
+def grant_key(core: Column | str, application_id: str) -> Column:
+    """What identifies an application's grant: its core project number, or itself where it has none."""
+    core = F.col(core) if isinstance(core, str) else core
+    return F.struct(core.alias("core"), F.when(core.isNull(), F.col(application_id)).alias("application_id"))
+
+
 def drop_null_titles(projects: DataFrame) -> DataFrame:
     """Projects whose title is present and not a null token (blank titles stay)."""
     return projects.where(is_usable("project_title"))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.ids import EDGE_TYPES, NODE_LABELS, NODE_PREFIXES
 from grantloom.operators import graph_queries as Q
+from grantloom.operators import research
 from grantloom.operators.components import connected_components
 from grantloom.operators.similar_projects import similar_projects as most_similar
+from grantloom.operators.subgraph import neighbour_counts, nodes_within, save_subgraph
 from grantloom.plans.graph import build_graph_tables, built_graph, read_built_graph, rejected_edges
 from grantloom.session import work_dir
+from grantloom.tables import Tables
 
 
 def match_paths(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -94,3 +97,30 @@ def saved_graph_overview(spark: SparkSession, base_dir: str, graph_dir: str | No
 def entity_funding_outputs(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Money and outputs of the projects that mention each entity."""
     return Q.entity_funding_outputs(built_graph(spark, base_dir, graph_dir))
+
+
+def entity_experts(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """For every entity the ten investigators with the most grants on it."""
+    return research.entity_experts(built_graph(spark, base_dir, graph_dir), Tables(spark, base_dir).grant_projects)
+
+
+def research_uptake(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Patents and trials that take up an entity which the grants behind them study."""
+    t = Tables(spark, base_dir)
+    return research.research_uptake(built_graph(spark, base_dir, graph_dir), t.vocab_terms, t.stop_words, t.curie_prefixes)
+
+
+def cut_subgraph(spark: SparkSession, base_dir: str, graph_dir: str | None = None, out_dir: str | None = None,
+                 starts: str = "label = 'ClinicalTrial' and contains(lower(properties['study']), 'virus')",
+                 edge_types: list[str] | None = None, steps: int = 2) -> DataFrame:
+    """Save the graph around chosen nodes to a new folder; its nodes, with distance and neighbours.
+
+    ``starts`` is a condition on nodes (here trials on viruses) and ``edge_types`` limits what is
+    followed from them.  Every graph query reads the saved part when given ``out_dir`` as its ``graph_dir``.
+    """
+    graph, out = built_graph(spark, base_dir, graph_dir), (out_dir or work_dir(spark, "subgraph")).rstrip("/")
+    reached = nodes_within(graph, graph.nodes.where(starts), steps, f"{out}/reached", edge_types)
+    save_subgraph(graph, reached, out)
+    part = read_built_graph(spark, out)
+    return (part.nodes.join(reached, "id").join(neighbour_counts(part.edges), "id", "left")
+            .select("id", "label", "distance", F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours")))
