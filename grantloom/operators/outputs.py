@@ -60,6 +60,26 @@ def investigators(projects: DataFrame) -> DataFrame:
             .groupBy("application_id", "core", "fy", "total_cost", "pi_id").agg(F.min("name").alias("name")))
 
 
+def _outputs_led_to(grants: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Distinct outputs of each kind per investigator, from distinct ``(pi_id, core)`` and ``(core, kind, key)``.
+
+    The outputs of an investigator's grants are added up, and those that several of the grants share
+    are taken off again.  Only these meet the investigators one by one, and only those with several grants.
+    """
+    def per_investigator(counted: DataFrame, of: dict[str, Column]) -> DataFrame:
+        return counted.groupBy("pi_id").agg(*[F.sum(n).alias(name) for name, n in of.items()])
+
+    per_core = outputs.groupBy("core").agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for kind, name in KINDS.items()])
+    every = per_investigator(grants.join(per_core, "core"), {name: F.col(name) for name in KINDS.values()})
+    shared = outputs.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    several = grants.groupBy("pi_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = (outputs.join(shared, ["kind", "key"], "left_semi").join(grants.join(several, "pi_id", "left_semi"), "core")
+             .groupBy("pi_id", "kind", "key").agg((F.count(F.lit(1)) - 1).alias("n")).where("n > 0"))
+    again = per_investigator(again, {f"again_{name}": F.when(F.col("kind") == kind, F.col("n")) for kind, name in KINDS.items()})
+    return every.join(again, "pi_id", "left").select(
+        "pi_id", *[(F.col(name) - F.coalesce(f"again_{name}", F.lit(0))).alias(name) for name in KINDS.values()])
+
+
 def investigator_portfolios(projects: DataFrame, outputs: DataFrame) -> DataFrame:
     """Grants, years, money and outputs of every investigator."""
     listed = investigators(projects)
@@ -67,8 +87,8 @@ def investigator_portfolios(projects: DataFrame, outputs: DataFrame) -> DataFram
         F.min("name").alias("name"), F.count(F.lit(1)).alias("n_applications"),
         F.countDistinct("core").alias("n_core_projects"), F.min("fy").alias("first_fy"), F.max("fy").alias("last_fy"),
         F.sum("total_cost").alias("total_cost"))
-    led_to = listed.select("pi_id", "core").distinct().join(outputs, "core")
-    return _with_counts(sums, _count_kinds(led_to, "pi_id"), "pi_id")
+    grants = listed.select("pi_id", "core").where("core is not null").distinct()
+    return _with_counts(sums, _outputs_led_to(grants, outputs), "pi_id")
 
 
 def org_collaborations(projects: DataFrame, links: DataFrame) -> DataFrame:
