@@ -65,7 +65,7 @@ def vocabulary_gaps(projects: DataFrame, abstracts: DataFrame, stopwords: DataFr
                .groupBy("application_id", "field", "line").agg(F.array_sort(F.collect_set("mention")).alias("mentions")))
     stops = stopwords.agg(F.collect_set("word").alias("stops"))
     texts = (annotation_texts(projects, abstracts).select(*keys, tokens("text").alias("toks"))
-             .join(covered, ["application_id", "field", "line"], "left").crossJoin(F.broadcast(stops)))
+             .join(covered, ["application_id", "field", "line"], "left").withColumn("stops", stops.scalar()))
     # A section begins where a mention ends (or the text begins) and ends where the next one begins.
     begins = "concat(array(0), transform(coalesce(mentions, array()), m -> m.token_start + m.token_count))"
     ends = "concat(transform(coalesce(mentions, array()), m -> m.token_start), array(size(toks)))"
