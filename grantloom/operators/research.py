@@ -54,8 +54,8 @@ def research_uptake(graph: Graph, vocab: DataFrame, stopwords: DataFrame, prefix
     """
     years = graph.nodes.where(F.col("label") == NODE_LABELS["project"]).select(
         F.col("id").alias("project"), F.col("properties")["fiscal_year"].cast("int").alias("fiscal_year"))
-    links = (graph.edges.where(F.col("type").isin(EDGE_TYPES["patent"], EDGE_TYPES["trial"]))
-             .select(F.col("src").alias("project"), F.col("dst").alias("output")).distinct())
+    links = (graph.distinct_edges().where(F.col("type").isin(EDGE_TYPES["patent"], EDGE_TYPES["trial"]))
+             .select(F.col("src").alias("project"), F.col("dst").alias("output")))
     return (output_entities(graph.nodes, vocab, stopwords, prefixes).join(links, "output")
             .join(entity_pairs(graph), ["project", "entity"]).join(years, "project")
             .groupBy(F.col("entity").alias("entity_id"), F.col("output").alias("output_id"))
