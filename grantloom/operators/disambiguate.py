@@ -15,9 +15,10 @@ with a model learned from the corpus itself:
 4. The best-scoring candidate wins; without evidence (all scores zero) the
    ranked prior (vocabulary score, then db, id) decides.
 
-All steps are equi-joins and grouped counts.  Context windows are cut from each
-text's tokens, evidence is looked up for a mention's own candidates, and word
-statistics are partial aggregates.
+All steps are equi-joins and grouped counts.  Texts are annotated once: the mentions
+are written with their possible entities, and so are the profiles.  A context word
+comes with its mention's entities, so it is counted where it is cut out, and only the
+words around ambiguous mentions are shuffled one by one.
 """
 
 from __future__ import annotations
@@ -27,20 +28,25 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.text import annotatable, tokens
 from grantloom.operators import annotate as A
+from grantloom.session import work_dir
 
 KEYS = ["application_id", "line_no"]
 
 
 def context_words(mentions: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """``(keys..., token_start, word)``: up to ``window`` tokens on each side of every mention.
+    """``(keys..., token_start, word)`` and the other columns of ``mentions``: up to ``window``
+    tokens on each side of every mention.
 
-    A text's mentions are brought to the text, so that its tokens are shuffled once, together.
+    A text's mentions and its copies are brought together, so that it is shuffled once.
     """
-    nested = mentions.groupBy(*KEYS).agg(F.collect_list(F.struct("token_start", "token_count")).alias("found"))
+    found = [F.col(c) for c in mentions.columns if c not in KEYS]
+    nested = mentions.groupBy(*KEYS).agg(F.collect_list(F.struct(*found)).alias("found"))
+    different = texts.groupBy(*KEYS).agg(F.collect_set("text").alias("texts"))
     around = F.expr(f"""concat(slice(toks, greatest(token_start - {window}, 0) + 1, least(token_start, {window})),
                                slice(toks, token_start + token_count + 1, {window}))""")
-    return (texts.select(*KEYS, tokens("text").alias("toks")).join(nested, KEYS)
-            .select(*KEYS, "toks", F.inline("found")).select(*KEYS, "token_start", F.explode(around).alias("word")))
+    return (different.join(nested, KEYS).select(*KEYS, "found", F.explode("texts").alias("text"))
+            .select(*KEYS, tokens("text").alias("toks"), "found").select(*KEYS, "toks", F.inline("found"))
+            .select(*KEYS, *found, F.explode(around).alias("word")).drop("token_count"))
 
 
 def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: DataFrame | None = None,
@@ -51,26 +57,26 @@ def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: Dat
     context_score, prior_rank (the chosen candidate's vocabulary rank) and
     n_candidates.
     """
-    texts = (abstracts.where(annotatable("abstract_text"))
-             .select(*KEYS, F.col("abstract_text").alias("text")).distinct())
-    stops = stopwords if stopwords is not None else vocab.sparkSession.createDataFrame([], "word string")
-    entries = A.vocabulary_entries(vocab, stops)
-    mentions = A.find_mentions(texts, KEYS, "text", entries)
+    spark, out = vocab.sparkSession, work_dir(vocab.sparkSession, "disambiguation")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    texts = abstracts.where(annotatable("abstract_text")).select(*KEYS, F.col("abstract_text").alias("text"))
+    stops = stopwords if stopwords is not None else spark.createDataFrame([], "word string")
+    stop_words = stops.select("word").distinct()
 
     ranked = A.ranked_candidates(vocab)
     entity_rank = (ranked.groupBy("term", "db", "id")
                    .agg(F.min("rank").alias("prior_rank"), F.min_by("entry_name", "rank").alias("entry_name")))
-    n_entities = entity_rank.groupBy("term").agg(F.count(F.lit(1)).alias("n_candidates"))
-    mentions = mentions.join(n_entities, "term")
-
-    words = context_words(mentions, texts, window)
-    stop_words = stops.select(F.col("word")).distinct()
-    words = words.join(stop_words, "word", "left_anti")
+    entities = entity_rank.groupBy("term").agg(F.collect_list(F.struct("db", "id")).alias("entities"))
+    mentions = written(A.find_mentions(texts, KEYS, "text", A.vocabulary_entries(vocab, stops)).join(entities, "term"), "mentions")
 
     # Profiles from unambiguous mentions: (db, id, word) counts.
-    sure = mentions.where(F.col("n_candidates") == 1).join(entity_rank, "term").select(*KEYS, "token_start", "db", "id")
-    profile = (words.join(sure, [*KEYS, "token_start"])
-               .groupBy("db", "id", "word").agg(F.count(F.lit(1)).alias("n_ew")))
+    sure = mentions.where("size(entities) = 1").select(*KEYS, "token_start", "token_count", F.inline("entities"))
+    profile = written(context_words(sure, texts, window).join(stop_words, "word", "left_anti")
+                      .groupBy("db", "id", "word").agg(F.count(F.lit(1)).alias("n_ew")), "profiles")
     entity_total = profile.groupBy("db", "id").agg(F.sum("n_ew").alias("n_e"))
     word_total = profile.groupBy("word").agg(F.sum("n_ew").alias("n_w"))
     grand = profile.agg(F.sum("n_ew")).first()[0] or 0
@@ -79,12 +85,13 @@ def disambiguate_mentions(abstracts: DataFrame, vocab: DataFrame, stopwords: Dat
                    F.greatest(F.lit(0.0), F.log((F.col("n_ew") * F.lit(grand)) / (F.col("n_e") * F.col("n_w"))))
                    .alias("pmi")))
 
-    unsure = mentions.where(F.col("n_candidates") > 1)
-    candidates = unsure.join(entity_rank, "term").select(*KEYS, "token_start", "term", "db", "id", "entry_name",
-                                                          "prior_rank", "n_candidates")
+    unsure = mentions.where("size(entities) > 1")
+    candidates = (unsure.select(*KEYS, "token_start", "term", F.size("entities").cast("long").alias("n_candidates"))
+                  .join(entity_rank, "term"))
     # Looked up for a mention's own candidates only, so a common word meets few entities.
-    evidence = (candidates.select(*KEYS, "token_start", "db", "id").join(words, [*KEYS, "token_start"])
-                .join(pmi, ["db", "id", "word"])
+    evidence = (context_words(unsure.select(*KEYS, "token_start", "token_count", "entities"), texts, window)
+                .join(stop_words, "word", "left_anti").select(*KEYS, "token_start", "word", F.inline("entities"))
+                .join(pmi.where("pmi > 0"), ["db", "id", "word"])
                 .groupBy(*KEYS, "token_start", "db", "id").agg(F.sum("pmi").alias("context_score")))
     scored = candidates.join(evidence, [*KEYS, "token_start", "db", "id"], "left").withColumn(
         "context_score", F.coalesce("context_score", F.lit(0.0)))

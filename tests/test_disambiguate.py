@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import Row
 
 from grantloom.operators.disambiguate import context_words, disambiguate_mentions
@@ -33,3 +35,17 @@ def test_context_is_cut_off_at_the_ends_of_the_text(spark):
                                      "application_id long, line_no long, token_start int, token_count int")
     found = sorted((r.token_start, r.word) for r in context_words(mentions, texts, 4).collect())
     assert found == sorted((start, word) for start, n in spans for word in tokens[max(start - 4, 0):start] + tokens[start + n:start + n + 4])
+
+
+def test_texts_are_annotated_before_the_result_reads_them_once(spark, tmp_path):
+    # Made-up abstracts.
+    rows = [(1, "the cold virus spreads", 1), (2, "the cold store freezes", 2), (3, "a rhinovirus spreads", 3)]
+    spark.createDataFrame(rows, "application_id long, abstract_text string, line_no long").write.parquet(f"{tmp_path}/abstracts")
+    vocab = spark.createDataFrame(
+        [("rhinovirus", "DOID", "10", "Cold", 0.9), ("cold", "DOID", "10", "Cold", 0.7), ("cold", "MESH", "3", "Cold", 0.8)],
+        "norm_text string, db string, id string, entry_name string, score double")
+    chosen = disambiguate_mentions(spark.read.parquet(f"{tmp_path}/abstracts"), vocab)
+    # With one profile no word tells entities apart, so the vocabulary's score decides.
+    assert {(r.application_id, r.id) for r in chosen.collect()} == {(1, "3"), (2, "3")}
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^]]*abstract_text", plan)) == 1
