@@ -38,6 +38,11 @@ def test_few_bytes_of_links_are_joined_by_several_tasks(spark):
     links = spark.range(200).selectExpr("'publication' as kind", "concat('C', id % 50) as core", "cast(id as string) as key")
     projects = spark.range(500).selectExpr("id as application_id", "concat('C', id % 50) as core_project_num")
     nodes = projects.selectExpr("concat('nihreporter.project:', application_id) as id", "'ResearchProject' as label")
-    edges = L.described_link_edges(links, projects, nodes).withColumn("task", F.spark_partition_id()).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        edges = L.described_link_edges(links, projects, nodes).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(edges) == 2000
     assert len({edge.task for edge in edges}) > 1
